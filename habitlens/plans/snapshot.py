@@ -16,6 +16,7 @@ results into the previous snapshot:
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,7 @@ from habitlens.operators import reports as R
 from habitlens.session import run_dir
 from habitlens.sources import feeds as S
 from habitlens.sources.snapshot import read_snapshot, write_snapshot
+from habitlens.sources.snapshot import seal_rows as seal
 from habitlens.sources.tables import Tables, table_path
 
 log = logging.getLogger(__name__)
@@ -342,6 +344,17 @@ def publish_snapshot(spark: SparkSession, location: str, key: bytes | None = Non
     return spark.read.parquet(f"{work}/snapshot")
 
 
+def seal_rows(spark: SparkSession, location: str, key: bytes | None = None,
+              table: str = "streaks", keep=("user_id",)) -> DataFrame:
+    """Seal every row of a stored table under ``key``, keeping ``keep`` in clear.
+
+    Without a key a fresh random one is drawn for this run only; pass the key you
+    will later open the rows with.
+    """
+    key = key if key is not None else os.urandom(32)
+    return seal(Tables(spark, location).get(table), key, keep=keep)
+
+
 def read_previous_snapshot(spark: SparkSession, location: str, key: bytes | None = None) -> DataFrame:
     return previous_snapshot(spark, location, key)
 

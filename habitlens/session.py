@@ -51,6 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
     tests and local runs.
     """
     base = _conf(spark, "spark.checkpoint.dir")
+    if not base:
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            base = None
     if base:
         return base.rstrip("/")
     master = _conf(spark, "spark.master") or ""

@@ -306,18 +306,20 @@ def previous_snapshot(spark: SparkSession, location: str, key: bytes | None = No
                          table_path(location, "snapshot_sealed"), key)
 
 
-def refresh_product_metrics(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+def refresh_product_metrics(spark: SparkSession, location: str, as_of=AS_OF,
+                            work: str | None = None) -> DataFrame:
     """Recompute the database-backed sections and merge them into the previous snapshot."""
-    work = run_dir(spark, "refresh_product_metrics")
+    work = work or run_dir(spark, "refresh_product_metrics")
     t = Tables(spark, location)
     prev = previous_snapshot(spark, location)
     fresh, done = refresh_sections(spark, t, prev, PRODUCT_SECTIONS, as_of, work)
     return publish(spark, merge_snapshot(prev, fresh, done, as_of), done, work)
 
 
-def refresh_feed_sections(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+def refresh_feed_sections(spark: SparkSession, location: str, as_of=AS_OF,
+                          work: str | None = None) -> DataFrame:
     """Recompute the github, stores, reachoutHistory and vitals sections from landed pages."""
-    work = run_dir(spark, "refresh_feed_sections")
+    work = work or run_dir(spark, "refresh_feed_sections")
     t = Tables(spark, location)
     prev = previous_snapshot(spark, location)
     fresh, done = refresh_sections(spark, t, prev, FEED_SECTIONS, as_of, work)
@@ -325,9 +327,14 @@ def refresh_feed_sections(spark: SparkSession, location: str, as_of=AS_OF) -> Da
 
 
 def scheduled_refresh(spark: SparkSession, location: str, as_of=AS_OF, key: bytes | None = None,
-                      available=None) -> DataFrame:
-    """One whole refresh: previous snapshot, every section, merge, publish, manifest."""
-    work = run_dir(spark, "scheduled_refresh")
+                      available=None, work: str | None = None) -> DataFrame:
+    """One whole refresh: previous snapshot, every section, merge, publish, manifest.
+
+    ``work`` is the new folder the run writes (a fresh one under the shared folder
+    by default): ``fresh/<section>``, ``snapshot_plain``, the published
+    ``snapshot`` (sealed with ``key``) and, last, ``manifest``.
+    """
+    work = work or run_dir(spark, "scheduled_refresh")
     t = Tables(spark, location)
     prev = previous_snapshot(spark, location, key)
     prev.write.mode("overwrite").parquet(f"{work}/previous")
@@ -337,9 +344,10 @@ def scheduled_refresh(spark: SparkSession, location: str, as_of=AS_OF, key: byte
     return publish(spark, merge_snapshot(prev, fresh, done, as_of), done, work, key)
 
 
-def publish_snapshot(spark: SparkSession, location: str, key: bytes | None = None) -> DataFrame:
+def publish_snapshot(spark: SparkSession, location: str, key: bytes | None = None,
+                     work: str | None = None) -> DataFrame:
     """Publish the stored snapshot sections (sealed with ``key``, else plain JSON)."""
-    work = run_dir(spark, "publish_snapshot")
+    work = work or run_dir(spark, "publish_snapshot")
     write_snapshot(Tables(spark, location).snapshot_sections, f"{work}/snapshot", key)
     return spark.read.parquet(f"{work}/snapshot")
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -269,20 +270,28 @@ def _generated_at(spark: SparkSession, as_of) -> DataFrame:
 
 
 def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections, as_of,
-                     work: str, available=None) -> tuple[DataFrame, list[str]]:
+                     work: str, available=None, parallel: int = 6) -> tuple[DataFrame, list[str]]:
     """Build and write each section under its own guard; return the fresh rows and
-    the names that succeeded (``generatedAt`` always does)."""
-    done: list[str] = []
-    for name in sections:
-        if available is not None and not set(SECTION_SOURCES[name]) <= set(available):
-            continue
-        path = f"{work}/fresh/{name}"
+    the names that succeeded (``generatedAt`` always does).
+
+    Sections are independent Spark jobs, so up to ``parallel`` of them are submitted
+    at once from a thread pool; the cluster interleaves their stages instead of
+    idling between many small jobs.
+    """
+    wanted = [n for n in sections
+              if available is None or set(SECTION_SOURCES[n]) <= set(available)]
+
+    def build(name: str) -> str | None:
         try:
-            BUILDERS[name](t, prev, as_of).select(F.lit(name).alias("section"), "payload") \
-                .write.mode("overwrite").parquet(path)
-            done.append(name)
+            (BUILDERS[name](t, prev, as_of).select(F.lit(name).alias("section"), "payload")
+             .write.mode("overwrite").parquet(f"{work}/fresh/{name}"))
+            return name
         except Exception as exc:  # a failed source keeps its previous section
             log.warning("section %s not refreshed: %s", name, str(exc).splitlines()[0][:200])
+            return None
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(wanted) or 1))) as pool:
+        done = [n for n in pool.map(build, wanted) if n]
     fresh = _generated_at(spark, as_of)
     for name in done:
         fresh = fresh.unionByName(spark.read.parquet(f"{work}/fresh/{name}"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from habitlens.functions.expressions import (
     MICROS_PER_DAY, day_start, json_field, monday_of, pct, provider_of, ratio, to_date,
     to_instant, ts_lit, utc_day, utc_today, week_monday)
+from habitlens.operators import coverage as C
 from habitlens.sources.parsed import read_locations
 
 CATEGORY_ORDER = ["fajr", "dhuhr", "asr", "maghrib", "isha"]
@@ -368,25 +369,25 @@ def stickiness_series(logs: DataFrame, as_of, points: int = 8, step: int = 7,
 
 
 def stickiness_history(logs: DataFrame, start, end, window: int = 30) -> DataFrame:
-    """Exact stickiness for every date of ``[start, end]``, each on its own window."""
-    from habitlens.operators.coverage import covered_counts
+    """Exact stickiness for every date of ``[start, end]``, each on its own window.
 
-    spark = logs.sparkSession
+    One pass: distinct (user, date) pairs, one window per user that finds the
+    merged runs of 30-day coverage, and per-anchor sums of run boundaries (MAU,
+    cumulative) and of the pairs themselves (DAU).
+    """
     d0, d1 = to_date(start), to_date(end)
     n = (d1 - d0).days + 1
     rows = logs.where(F.col("activity_date").between(
         F.lit(d0 - _dt.timedelta(days=window - 1)), F.lit(d1)))
-    pairs = rows.select("user_id", F.datediff("activity_date", F.lit(d0)).alias("x")).distinct()
-    dau = pairs.where(F.col("x") >= 0).groupBy(F.col("x").alias("idx")).agg(
-        F.count(F.lit(1)).alias("dau"))
-    mau = covered_counts(pairs.select("user_id", F.col("x").alias("lo"),
-                                      (F.col("x") + F.lit(window - 1)).alias("hi")),
-                         "user_id", "lo", "hi", n)
-    j = mau.join(dau, "idx", "left")
-    return j.select(F.date_add(F.lit(d0), F.col("idx")).alias("day"),
-                    F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
-                    F.col("n").alias("mau")).select(
-        "day", "dau", "mau", ratio("dau", "mau", 3).alias("dau_mau"))
+    pairs = (rows.select("user_id", F.datediff("activity_date", F.lit(d0)).alias("lo")).distinct()
+             .withColumn("hi", F.col("lo") + F.lit(window - 1)))
+    runs = C.with_runs(pairs, "user_id", "lo", "hi")
+    measures = ["mau", "dau"]
+    events = F.concat(C.coverage_events("mau", measures),
+                      F.array(C.event(F.col("lo"), measures, dau=F.lit(1))))
+    counts = C.sum_events(runs, events, measures, ["mau"], n)
+    return counts.select(F.date_add(F.lit(d0), F.col("idx")).alias("day"), "dau", "mau",
+                         ratio("dau", "mau", 3).alias("dau_mau"))
 
 
 # --------------------------------------------------------------------------- approximate
@@ -435,12 +436,12 @@ def kpi_history(users: DataFrame, auth: DataFrame, logs: DataFrame, start, end,
                 hour: int = 12) -> DataFrame:
     """Headline counts as of ``hour``:00 UTC on every date of ``[start, end]``.
 
-    Each row is placed on the first anchor at or after it (an integer index), so
-    cumulative counts are running sums over the anchors and the 30-day distinct
-    count is an interval sweep (:mod:`habitlens.operators.coverage`).
+    Each row is placed on the first anchor at or after it (an integer index
+    ``k``). The log is scanned once: rows are reduced to ``(user, k, on_anchor,
+    rows)``, then one window per user yields first activity (ever active), the
+    merged 30-day coverage runs (MAU) and the 24-hour row counts, all summed per
+    anchor. Sign-ups and identities are running sums of their own first anchors.
     """
-    from habitlens.operators.coverage import covered_counts, first_index_counts, index_spine
-
     spark = users.sparkSession
     d0, d1 = to_date(start), to_date(end)
     n = (d1 - d0).days + 1
@@ -452,42 +453,38 @@ def kpi_history(users: DataFrame, auth: DataFrame, logs: DataFrame, start, end,
         diff = F.unix_micros(F.col(c)) - F.lit(t0_micros)
         q = F.floor(diff / F.lit(MICROS_PER_DAY))
         exact = diff == q * F.lit(MICROS_PER_DAY)
-        return F.when(exact, q).otherwise(q + 1).cast("long")
+        return F.when(exact, q).otherwise(q + 1).cast("int")
 
     def on_anchor(c: str) -> Column:
-        diff = F.unix_micros(F.col(c)) - F.lit(t0_micros)
-        return (diff % F.lit(MICROS_PER_DAY)) == 0
-
-    def cumulative(df: DataFrame) -> DataFrame:
-        g = (df.select(F.greatest(first_anchor("created_at"), F.lit(0)).alias("idx"))
-             .where(F.col("idx") < n).groupBy("idx").agg(F.count(F.lit(1)).alias("d")))
-        order = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-        return (index_spine(spark, n).join(g, "idx", "left")
-                .select("idx", F.sum(F.coalesce("d", F.lit(0))).over(order).cast("long").alias("n")))
+        return ((F.unix_micros(F.col(c)) - F.lit(t0_micros)) % F.lit(MICROS_PER_DAY)) == 0
 
     bound = F.col("created_at") <= ts_lit(t_last)
-    app_opens = cumulative(users.where(bound))
-    accounts = cumulative(auth.where(bound & provider_of("raw_app_meta_data").isNotNull()))
-    lg = logs.where(bound).select("user_id", "created_at",
-                                  first_anchor("created_at").alias("k"),
-                                  on_anchor("created_at").alias("exact"))
-    ever = first_index_counts(lg.select("user_id", "k"), "user_id", "k", n)
-    c24 = (lg.select(F.explode(F.when(F.col("exact"), F.array("k", F.col("k") + 1))
-                               .otherwise(F.array("k"))).alias("idx"))
-           .where(F.col("idx").between(0, n - 1))
-           .groupBy(F.col("idx").cast("int").alias("idx")).agg(F.count(F.lit(1)).alias("checkins24")))
-    spans = (lg.where(F.col("k") < n).select("user_id", "k", "exact").distinct()
-             .select("user_id", F.col("k").alias("lo"),
-                     (F.col("k") + F.when(F.col("exact"), 30).otherwise(29)).alias("hi")))
-    mau = covered_counts(spans, "user_id", "lo", "hi", n)
-    out = (app_opens.withColumnRenamed("n", "app_opens")
-           .join(accounts.withColumnRenamed("n", "accounts"), "idx")
-           .join(ever.withColumnRenamed("n", "ever_active"), "idx")
-           .join(c24, "idx", "left")
-           .join(mau.withColumnRenamed("n", "mau30"), "idx"))
+    zero = F.lit(0)
+
+    def cumulative(df: DataFrame, name: str) -> DataFrame:
+        ev = F.array(C.event(F.greatest(first_anchor("created_at"), zero), [name], **{name: F.lit(1)}))
+        return C.sum_events(df, ev, [name], [name], n)
+
+    app_opens = cumulative(users.where(bound), "app_opens")
+    accounts = cumulative(auth.where(bound & provider_of("raw_app_meta_data").isNotNull()), "accounts")
+    per_user = (logs.where(bound)
+                .groupBy("user_id", first_anchor("created_at").alias("lo"),
+                         on_anchor("created_at").alias("exact"))
+                .agg(F.count(F.lit(1)).alias("c"))
+                .withColumn("hi", F.col("lo") + F.when(F.col("exact"), 30).otherwise(29)))
+    runs = C.with_runs(per_user, "user_id", "lo", "hi")
+    first_row = F.row_number().over(Window.partitionBy("user_id").orderBy("lo", "hi")) == 1
+    measures = ["ever_active", "mau30", "checkins24"]
+    events = F.concat(
+        C.coverage_events("mau30", measures),
+        F.array(F.when(F.col("first"), C.event(F.greatest(F.col("lo"), zero), measures, ever_active=F.lit(1))),
+                C.event(F.col("lo"), measures, checkins24=F.col("c")),
+                F.when(F.col("exact"), C.event(F.col("lo") + 1, measures, checkins24=F.col("c")))))
+    activity = C.sum_events(runs.withColumn("first", first_row), events, measures,
+                            ["ever_active", "mau30"], n)
+    out = app_opens.join(accounts, "idx").join(activity, "idx")
     return out.select(F.date_add(F.lit(d0), F.col("idx")).alias("day"), "app_opens", "accounts",
-                      "ever_active", F.coalesce("checkins24", F.lit(0)).cast("long").alias("checkins24"),
-                      "mau30")
+                      "ever_active", "checkins24", "mau30")
 
 
 # --------------------------------------------------------------------------- sections

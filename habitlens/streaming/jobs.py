@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -170,24 +171,35 @@ def read_merged(spark: SparkSession, out: str) -> DataFrame:
 def upsert_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Fold one batch of log rows into the stored per-day table at ``out``.
 
-    1. The batch's partial aggregate ``(day, user_id, c)`` is written under
-       ``parts/batch=<id>`` partitioned by day (overwriting, so a replay is harmless).
+    1. The batch's partial aggregate ``(day, user_id, c)`` is stored under
+       ``parts/month=<yyyy-MM>/batch=<id>``, sorted by day; dynamic partition
+       overwrite replaces only this batch's folders, so a replay is harmless.
     2. The days it touches - a short list, bounded by the calendar - are
-       recomputed from all stored partials of those days (partition pruning reads
-       nothing else).
+       recomputed from the stored partials of their months only (those folders
+       are read directly, and the day filter skips row groups), so the cost does
+       not grow with the number of past batches or months.
     3. Version ``daily/v=<id>`` = the previous version without those days, plus
        the recomputed rows.
     """
     spark = batch.sparkSession
     part = (batch.groupBy(utc_day("created_at").alias("day"), "user_id")
-            .agg(F.count(F.lit(1)).alias("c")))
-    (part.repartition("day").write.mode("overwrite").partitionBy("day")
-     .parquet(f"{out}/parts/batch={batch_id}"))
-    written = spark.read.parquet(f"{out}/parts/batch={batch_id}")
-    days = [r["day"] for r in written.select("day").distinct().collect()]
+            .agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("month", F.date_format("day", "yyyy-MM"))
+            .withColumn("batch", F.lit(batch_id))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        days = sorted(r["day"] for r in part.select("day").distinct().collect())
+        (part.repartition("month").sortWithinPartitions("day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch")
+         .parquet(f"{out}/parts"))
+    finally:
+        part.unpersist()
     previous = latest_version(spark, f"{out}/daily", DAILY_SCHEMA, before=batch_id)
     if days:
-        parts = spark.read.parquet(f"{out}/parts").where(F.col("day").isin(days))
+        months = sorted({d.strftime("%Y-%m") for d in days})
+        parts = (spark.read.option("basePath", f"{out}/parts")
+                 .parquet(*[f"{out}/parts/month={m}" for m in months])
+                 .where(F.col("day").isin(days)))
         fresh = (parts.groupBy("day", "user_id").agg(F.sum("c").alias("c"))
                  .groupBy("day").agg(F.count(F.lit(1)).alias("dau"),
                                      F.sum("c").cast("long").alias("checkins")))

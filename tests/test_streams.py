@@ -101,7 +101,7 @@ def test_upsert_equals_full_recount_and_replay_is_harmless(spark, logs):
     assert len(J.committed_versions(spark, f"{work}/out/daily")) == 4
     # Applying the last batch again rewrites the same version with the same rows.
     last = J.committed_versions(spark, f"{work}/out/daily")[-1]
-    batch = spark.read.parquet(f"{work}/out/parts/batch={last}")
+    batch = spark.read.parquet(f"{work}/out/parts").where(F.col("batch") == last)
     before = sorted(map(tuple, J.read_daily(spark, f"{work}/out").collect()))
     replay = (batch.select(F.col("user_id"), F.explode(F.array_repeat(F.lit(0), F.col("c").cast("int"))),
                            F.timestamp_seconds(F.unix_date("day").cast("long") * 86400).alias("created_at")))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.functions.expressions import (
-    MICROS_PER_DAY, day_start, json_field, monday_of, pct, provider_of, ratio, to_date,
+    MICROS_PER_DAY, day_start, monday_of, pct, provider_of, ratio, to_date,
     to_instant, ts_lit, utc_day, utc_today, week_monday)
 from habitlens.operators import coverage as C
 from habitlens.sources.parsed import read_locations
@@ -40,11 +40,6 @@ def _since(as_of, **delta) -> Column:
     return ts_lit(to_instant(as_of) - _dt.timedelta(**delta))
 
 
-def _scalar(df: DataFrame) -> Column:
-    """A one-row, one-column DataFrame as an uncorrelated scalar subquery."""
-    return df.scalar()
-
-
 def _one_row(spark, **cols: Column) -> DataFrame:
     return spark.range(1).select(*[c.alias(n) for n, c in cols.items()])
 
@@ -70,11 +65,11 @@ def kpi_totals(users: DataFrame, auth: DataFrame, logs: DataFrame, subs: DataFra
     uncorrelated scalar subqueries, so each table is scanned exactly once.
     """
     return log_user_totals(logs, as_of).select(
-        _scalar(users.agg(F.count(F.lit(1)))).alias("app_opens"),
-        _scalar(auth.agg(F.count_if(provider_of("raw_app_meta_data").isNotNull()))).alias("accounts"),
+        users.agg(F.count(F.lit(1))).scalar().alias("app_opens"),
+        auth.agg(F.count_if(provider_of("raw_app_meta_data").isNotNull())).scalar().alias("accounts"),
         "ever_active", "checkins24", "mau30",
-        _scalar(subs.agg(F.count_if(F.col("status").isNotNull()
-                                    & (F.col("status") != F.lit("free"))))).alias("paying"))
+        (subs.agg(F.count_if(F.col("status").isNotNull()
+                                    & (F.col("status") != F.lit("free"))))).scalar().alias("paying"))
 
 
 def kpi_ratios(totals: DataFrame) -> DataFrame:
@@ -90,8 +85,8 @@ def leak_split(users: DataFrame, logs: DataFrame) -> DataFrame:
     """App opens split into users ever active and never active, with shares."""
     spark = users.sparkSession
     base = _one_row(spark,
-                    app_opens=_scalar(users.agg(F.count(F.lit(1)))),
-                    ever_active=_scalar(logs.agg(F.count_distinct("user_id"))))
+                    app_opens=users.agg(F.count(F.lit(1))).scalar(),
+                    ever_active=logs.agg(F.count_distinct("user_id")).scalar())
     rows = base.select(F.inline(F.array(
         F.struct(F.lit("active").alias("label"), F.col("ever_active").alias("n"),
                  F.col("app_opens").alias("total")),
@@ -118,14 +113,14 @@ def previous_kpi(snapshot: DataFrame, field: str, cast: str) -> DataFrame:
     spark = snapshot.sparkSession
     prev = (snapshot.where(F.col("section") == F.lit("kpis"))
             .agg(F.max(F.get_json_object("payload", f"$.{field}")).alias("v")))
-    return _one_row(spark, v=_scalar(prev).try_cast(cast))
+    return _one_row(spark, v=prev.scalar().try_cast(cast))
 
 
 def dau_latest(daily: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Latest day's distinct users, else the previous snapshot's ``dauLatest``."""
     fallback = previous_kpi(snapshot, "dauLatest", "bigint")
     latest = daily.agg(F.max("day").alias("day"), F.max_by("dau", "day").alias("dau"))
-    return latest.select("day", F.coalesce(F.col("dau"), _scalar(fallback)).cast("long")
+    return latest.select("day", F.coalesce(F.col("dau"), fallback.scalar()).cast("long")
                          .alias("dau_latest"))
 
 
@@ -164,7 +159,7 @@ def share_of_total(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Each status's share of the last ``days`` of check-ins, to two places."""
     counts = status_counts(logs, as_of, days)
     total = counts.agg(F.sum("n"))
-    return counts.select("status", "n", pct(F.col("n"), _scalar(total), 2).alias("pct"))
+    return counts.select("status", "n", pct(F.col("n"), total.scalar(), 2).alias("pct"))
 
 
 def series_peak(daily: DataFrame, columns=("dau", "checkins")) -> DataFrame:
@@ -271,7 +266,7 @@ def top_countries(location_cache: DataFrame, k: int = 15) -> DataFrame:
     top = g.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                       "country", "country_code", "cnt",
-                      pct(F.col("cnt"), _scalar(total), 2).alias("pct"))
+                      pct(F.col("cnt"), total.scalar(), 2).alias("pct"))
 
 
 def _bucket(c: Column, lo, hi) -> Column:
@@ -498,16 +493,14 @@ def kpis_section(users: DataFrame, auth: DataFrame, logs: DataFrame, subs: DataF
     reviews = previous_kpi(snapshot, "reviews", "bigint")
     return t.select(
         "app_opens", "accounts", pct("ever_active", "app_opens", 1).alias("activation_pct"),
-        "mau30", "checkins24", _scalar(rating).alias("rating"), _scalar(reviews).alias("reviews"),
-        "paying", _scalar(latest.select("dau_latest")).alias("dau_latest"), "ever_active",
+        "mau30", "checkins24", rating.scalar().alias("rating"), reviews.scalar().alias("reviews"),
+        "paying", latest.select("dau_latest").scalar().alias("dau_latest"), "ever_active",
         (F.col("app_opens") - F.col("ever_active")).cast("long").alias("leaked"),
         pct("mau30", "ever_active", 1).alias("active30"))
 
 
 def json_number(snapshot: DataFrame, section: str, path: str) -> Column:
     """Scalar subquery: a field of one section's payload."""
-    return _scalar(snapshot.where(F.col("section") == F.lit(section))
-                   .agg(F.max(F.get_json_object("payload", path))))
-
+    return (snapshot.where(F.col("section") == F.lit(section))
+                   .agg(F.max(F.get_json_object("payload", path)))).scalar()
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["json_field"]

@@ -33,13 +33,13 @@ def kpi_cards(users: DataFrame, logs: DataFrame, subs: DataFrame, ios_pages: Dat
     prev_dau = P.previous_kpi(snapshot, "dauLatest", "bigint")
     prev_rating = P.previous_kpi(snapshot, "rating", "double")
     wide = lt.select(
-        P._scalar(users.agg(F.count(F.lit(1)))).alias("app_opens"),
+        users.agg(F.count(F.lit(1))).scalar().alias("app_opens"),
         "ever_active", "mau30",
-        F.coalesce(P._scalar(series.select("dau")), P._scalar(prev_dau)).alias("dau_latest"),
-        F.coalesce(P._scalar(ios), P._scalar(prev_rating)).alias("ios_rating"),
-        P._scalar(subs.agg(F.count_if(F.col("status").isNotNull()
-                                      & (F.col("status") != F.lit("free"))))).alias("paying"),
-        P._scalar(series.select("days")).alias("days_tracked"))
+        F.coalesce(series.select("dau").scalar(), prev_dau.scalar()).alias("dau_latest"),
+        F.coalesce(ios.scalar(), prev_rating.scalar()).alias("ios_rating"),
+        (subs.agg(F.count_if(F.col("status").isNotNull()
+                                      & (F.col("status") != F.lit("free"))))).scalar().alias("paying"),
+        series.select("days").scalar().alias("days_tracked"))
     cards = [("app_opens", F.col("app_opens")),
              ("activation_pct", P.pct("ever_active", "app_opens", 1)),
              ("mau30", F.col("mau30")), ("dau_latest", F.col("dau_latest")),
@@ -83,7 +83,7 @@ def calendar_cells(daily: DataFrame, start=CALENDAR_START, end=CALENDAR_END) ->
     j = F.broadcast(spine).join(counts.where(F.col("day").between(F.lit(d0), F.lit(d1))),
                                 "day", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    mx = P._scalar(top)
+    mx = top.scalar()
     return j.select("day",
                     F.floor(F.datediff(sunday_on_or_before(F.col("day")), first_sunday) / 7)
                     .cast("int").alias("week"),
@@ -137,5 +137,5 @@ def stores_section(ratings: DataFrame, carried: DataFrame) -> DataFrame:
     play = F.col("store") == "play"
     return summary.select(
         "store", "reviews", "rating", "d1", "d2", "d3", "d4", "d5",
-        F.when(play, P._scalar(c.select("play_rating_all_time"))).cast("double").alias("rating_all_time"),
-        F.when(play, P._scalar(c.select("play_reviews_all_time"))).cast("bigint").alias("reviews_all_time"))
+        F.when(play, c.select("play_rating_all_time").scalar()).cast("double").alias("rating_all_time"),
+        F.when(play, c.select("play_reviews_all_time").scalar()).cast("bigint").alias("reviews_all_time"))

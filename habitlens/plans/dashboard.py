@@ -71,7 +71,7 @@ def kpi_cards_from(snapshot: DataFrame) -> DataFrame:
     def field(section: str, path: str) -> Column:
         return P.json_number(snapshot, section, path).try_cast("double")
 
-    days = P._scalar(_tuples(snapshot, "dau").agg(F.count(F.lit(1)))).cast("double")
+    days = (_tuples(snapshot, "dau").agg(F.count(F.lit(1)))).scalar().cast("double")
     cards = [("app_opens", field("kpis", "$.appOpens")),
              ("activation_pct", field("kpis", "$.activationPct")),
              ("mau30", field("kpis", "$.mau30")),
@@ -87,7 +87,7 @@ def kpi_cards_from(snapshot: DataFrame) -> DataFrame:
 def shares(rows: DataFrame) -> DataFrame:
     total = rows.agg(F.sum("value"))
     return rows.select("pos", "label", "value",
-                       P.pct(F.col("value").cast("long"), P._scalar(total).cast("long"), 2).alias("pct"))
+                       P.pct(F.col("value").cast("long"), total.scalar().cast("long"), 2).alias("pct"))
 
 
 def vitals_from(snapshot: DataFrame) -> DataFrame:

@@ -189,10 +189,10 @@ def _store_part(t: Tables, store: str, carried: DataFrame) -> Column | None:
                                 dist=F.col("dist"), recent=recent_text))
     else:
         doc = s.select(document(
-            ratingAllTime=P._scalar(carried.select("play_rating_all_time")),
-            reviewsAllTime=P._scalar(carried.select("play_reviews_all_time")),
+            ratingAllTime=carried.select("play_rating_all_time").scalar(),
+            reviewsAllTime=carried.select("play_reviews_all_time").scalar(),
             ratingLast7d=F.col("rating"), distLast7d=F.col("dist"), recent=recent_text))
-    return P._scalar(doc)
+    return doc.scalar()
 
 
 def stores_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:

@@ -46,30 +46,39 @@ def _one_row(spark, **cols: Column) -> DataFrame:
 
 # --------------------------------------------------------------------------- KPIs
 
-def log_user_totals(logs: DataFrame, as_of) -> DataFrame:
+def user_activity(logs: DataFrame, as_of) -> DataFrame:
+    """Per user: check-ins of the last 24 hours and the latest ``created_at``.
+
+    One shuffle on ``user_id`` with map-side partial aggregation. The refresh job
+    writes it once and hands it to every section that needs the set of active
+    users, so the whole log is scanned for them only once.
+    """
+    return (logs.groupBy("user_id")
+            .agg(F.count_if(F.col("created_at") >= _since(as_of, hours=24)).alias("c24"),
+                 F.max("created_at").alias("last")))
+
+
+def log_user_totals(logs: DataFrame, as_of, per_user: DataFrame | None = None) -> DataFrame:
     """One pass over the log: ever-active users, 24-hour check-ins, 30-day actives."""
-    per_user = (logs
-                .groupBy("user_id")
-                .agg(F.count_if(F.col("created_at") >= _since(as_of, hours=24)).alias("c24"),
-                     F.max("created_at").alias("last")))
+    per_user = user_activity(logs, as_of) if per_user is None else per_user
     return per_user.agg(F.count(F.lit(1)).alias("ever_active"),
                         F.coalesce(F.sum("c24"), F.lit(0)).cast("long").alias("checkins24"),
                         F.count_if(F.col("last") >= _since(as_of, days=30)).alias("mau30"))
 
 
 def kpi_totals(users: DataFrame, auth: DataFrame, logs: DataFrame, subs: DataFrame,
-               as_of) -> DataFrame:
+               as_of, per_user: DataFrame | None = None) -> DataFrame:
     """Headline counts at ``as_of``; each table is counted whole and on its own.
 
     The log aggregate is the driving one-row frame; the other tables enter as
     uncorrelated scalar subqueries, so each table is scanned exactly once.
     """
-    return log_user_totals(logs, as_of).select(
+    return log_user_totals(logs, as_of, per_user).select(
         users.agg(F.count(F.lit(1))).scalar().alias("app_opens"),
         auth.agg(F.count_if(provider_of("raw_app_meta_data").isNotNull())).scalar().alias("accounts"),
         "ever_active", "checkins24", "mau30",
-        (subs.agg(F.count_if(F.col("status").isNotNull()
-                                    & (F.col("status") != F.lit("free"))))).scalar().alias("paying"))
+        subs.agg(F.count_if(F.col("status").isNotNull()
+                            & (F.col("status") != F.lit("free")))).scalar().alias("paying"))
 
 
 def kpi_ratios(totals: DataFrame) -> DataFrame:
@@ -179,15 +188,18 @@ def series_peak(daily: DataFrame, columns=("dau", "checkins")) -> DataFrame:
 
 # --------------------------------------------------------------------------- activation
 
-def _active_ids(logs: DataFrame) -> DataFrame:
+def _active_ids(logs: DataFrame, per_user: DataFrame | None = None) -> DataFrame:
+    if per_user is not None:
+        return per_user.select(F.col("user_id").alias("aid"))
     return logs.select(F.col("user_id").alias("aid")).distinct()
 
 
-def activation_by_provider(auth: DataFrame, logs: DataFrame) -> DataFrame:
+def activation_by_provider(auth: DataFrame, logs: DataFrame,
+                           per_user: DataFrame | None = None) -> DataFrame:
     """Share of identities with any check-in, per provider (missing = ``anonymous``)."""
     ids = auth.select("id", F.coalesce(provider_of("raw_app_meta_data"), F.lit("anonymous"))
                       .alias("provider"))
-    j = ids.join(_active_ids(logs), ids["id"] == F.col("aid"), "left")
+    j = ids.join(_active_ids(logs, per_user), ids["id"] == F.col("aid"), "left")
     g = j.groupBy("provider").agg(F.count(F.lit(1)).alias("n"), F.count("aid").alias("active"))
     return g.select("provider", "n", "active", pct("active", "n", 1).alias("pct"))
 
@@ -202,10 +214,11 @@ def provider_panel(activation: DataFrame, panel=PANEL) -> DataFrame:
                     F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def cohort_activation(users: DataFrame, logs: DataFrame, since="2026-02-01") -> DataFrame:
+def cohort_activation(users: DataFrame, logs: DataFrame, since="2026-02-01",
+                      per_user: DataFrame | None = None) -> DataFrame:
     """Share of each sign-up month (from ``since``) whose users have any check-in."""
     u = users.where(F.col("created_at") >= ts_lit(since)).select("id", "created_at")
-    j = u.join(_active_ids(logs), u["id"] == F.col("aid"), "left")
+    j = u.join(_active_ids(logs, per_user), u["id"] == F.col("aid"), "left")
     g = (j.groupBy(F.trunc(utc_day("created_at"), "month").alias("month"))
          .agg(F.count(F.lit(1)).alias("users"), F.count("aid").alias("active")))
     return g.select("month", F.date_format("month", "MMM").alias("label"), "users", "active",
@@ -485,9 +498,9 @@ def kpi_history(users: DataFrame, auth: DataFrame, logs: DataFrame, start, end,
 # --------------------------------------------------------------------------- sections
 
 def kpis_section(users: DataFrame, auth: DataFrame, logs: DataFrame, subs: DataFrame,
-                 snapshot: DataFrame, as_of) -> DataFrame:
+                 snapshot: DataFrame, as_of, per_user: DataFrame | None = None) -> DataFrame:
     """Every field of the ``kpis`` section in one row (rating/reviews carried)."""
-    t = kpi_totals(users, auth, logs, subs, as_of)
+    t = kpi_totals(users, auth, logs, subs, as_of, per_user)
     latest = dau_latest(daily_activity(logs, as_of), snapshot)
     rating = previous_kpi(snapshot, "rating", "double")
     reviews = previous_kpi(snapshot, "reviews", "bigint")

@@ -61,6 +61,30 @@ def _day(c: str) -> Column:
     return F.date_format(F.col(c), "yyyy-MM-dd")
 
 
+def _shared(t: Tables) -> DataFrame | None:
+    """The per-user activity summary written once for this run, if there is one."""
+    return getattr(t, "shared", {}).get("user_activity")
+
+
+# Sections that read the set of active users; they share one summary of the log.
+USES_USER_ACTIVITY = {"kpis", "activationByType", "cohort"}
+
+
+def share_user_activity(t: Tables, as_of, work: str) -> None:
+    """Write the per-user activity summary once and attach it to ``t``.
+
+    If the log cannot be read the summary is skipped; each section then fails or
+    succeeds on its own, as without it.
+    """
+    path = f"{work}/shared/user_activity"
+    try:
+        P.user_activity(t.activity_logs, as_of).write.mode("overwrite").parquet(path)
+    except Exception as exc:
+        log.warning("user activity summary not written: %s", str(exc).splitlines()[0][:200])
+        return
+    t.shared = {"user_activity": t.spark.read.parquet(path)}
+
+
 def _one(spark: SparkSession, payload: Column) -> DataFrame:
     return spark.range(1).select(payload.alias("payload"))
 
@@ -68,7 +92,8 @@ def _one(spark: SparkSession, payload: Column) -> DataFrame:
 # --------------------------------------------------------------------------- product sections
 
 def kpis_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    k = P.kpis_section(t.users, t.auth_users, t.activity_logs, t.subscriptions, prev, as_of)
+    k = P.kpis_section(t.users, t.auth_users, t.activity_logs, t.subscriptions, prev, as_of,
+                       _shared(t))
     return k.select(document(
         appOpens=F.col("app_opens"), accounts=F.col("accounts"),
         activationPct=F.col("activation_pct"), mau30=F.col("mau30"),
@@ -93,12 +118,12 @@ def outcomes_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 
 def activation_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    a = P.provider_panel(P.activation_by_provider(t.auth_users, t.activity_logs))
+    a = P.provider_panel(P.activation_by_provider(t.auth_users, t.activity_logs, _shared(t)))
     return _one(t.spark, json_array_text(a, ["ord"], json_tuple_text("label", "pct", "n")))
 
 
 def cohort_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    c = P.cohort_activation(t.users, t.activity_logs)
+    c = P.cohort_activation(t.users, t.activity_logs, per_user=_shared(t))
     return _one(t.spark, json_array_text(c, ["month"], json_tuple_text("label", "pct")))
 
 
@@ -280,6 +305,8 @@ def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections,
     """
     wanted = [n for n in sections
               if available is None or set(SECTION_SOURCES[n]) <= set(available)]
+    if USES_USER_ACTIVITY & set(wanted):
+        share_user_activity(t, as_of, work)
 
     def build(name: str) -> str | None:
         try:

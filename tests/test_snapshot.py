@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from habitlens.operators import product as P
 from habitlens.plans import dashboard, snapshot
 from habitlens.sources import snapshot as SS
 from habitlens.sources.tables import STREAKS, Tables
@@ -82,9 +83,21 @@ def _manifest(df):
 
 def test_cold_start_refresh(spark):
     loc = location_with([t for t in TABLES if t != "snapshot_sections"])
-    m = _manifest(snapshot.scheduled_refresh(spark, loc))
+    work = tempfile.mkdtemp(prefix="habitlens-run-")
+    m = _manifest(snapshot.scheduled_refresh(spark, loc, work=work))
     assert all(not carried for carried in m.values())
     assert set(m) == set(snapshot.PRODUCT_SECTIONS + snapshot.FEED_SECTIONS + ["generatedAt"])
+    plain = spark.read.parquet(os.path.join(work, "snapshot_plain"))
+    kpis = json.loads(plain.where("section = 'kpis'").first().payload)
+    t = Tables(spark, loc)
+    empty = SS.empty_snapshot(spark)
+    want = P.kpis_section(t.users, t.auth_users, t.activity_logs, t.subscriptions, empty,
+                          snapshot.AS_OF).first()
+    assert (kpis["appOpens"], kpis["everActive"], kpis["mau30"], kpis["checkins24"], kpis["dauLatest"]) == \
+        (want.app_opens, want.ever_active, want.mau30, want.checkins24, want.dau_latest)
+    assert kpis["rating"] is None and kpis["reviews"] is None
+    panel = json.loads(plain.where("section = 'activationByType'").first().payload)
+    assert [row[0] for row in panel] == ["Anonymous", "Google", "Apple"]
 
 
 def test_missing_sources_keep_previous_sections(spark):

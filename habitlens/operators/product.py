@@ -498,10 +498,15 @@ def kpi_history(users: DataFrame, auth: DataFrame, logs: DataFrame, start, end,
 # --------------------------------------------------------------------------- sections
 
 def kpis_section(users: DataFrame, auth: DataFrame, logs: DataFrame, subs: DataFrame,
-                 snapshot: DataFrame, as_of, per_user: DataFrame | None = None) -> DataFrame:
-    """Every field of the ``kpis`` section in one row (rating/reviews carried)."""
+                 snapshot: DataFrame, as_of, per_user: DataFrame | None = None,
+                 daily: DataFrame | None = None) -> DataFrame:
+    """Every field of the ``kpis`` section in one row (rating/reviews carried).
+
+    ``per_user`` (:func:`user_activity`) and ``daily`` (:func:`daily_activity`) may
+    be passed in when already computed for the same ``as_of``.
+    """
     t = kpi_totals(users, auth, logs, subs, as_of, per_user)
-    latest = dau_latest(daily_activity(logs, as_of), snapshot)
+    latest = dau_latest(daily_activity(logs, as_of) if daily is None else daily, snapshot)
     rating = previous_kpi(snapshot, "rating", "double")
     reviews = previous_kpi(snapshot, "reviews", "bigint")
     return t.select(

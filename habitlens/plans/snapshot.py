@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.expressions import iso_instant, ts_lit
 from habitlens.functions.jsontext import (
-    document, embed, json_array_text, json_literal, json_object_text, json_tuple_text,
+    document, embed, json_array_agg, json_array_text, json_literal, json_object_text, json_tuple_text,
     merge_objects)
 from habitlens.operators import feeds as FD
 from habitlens.operators import product as P
@@ -61,28 +61,37 @@ def _day(c: str) -> Column:
     return F.date_format(F.col(c), "yyyy-MM-dd")
 
 
-def _shared(t: Tables) -> DataFrame | None:
-    """The per-user activity summary written once for this run, if there is one."""
-    return getattr(t, "shared", {}).get("user_activity")
+def _shared(t: Tables, name: str = "user_activity") -> DataFrame | None:
+    """A log summary written once for this run (see :func:`share_log_summaries`)."""
+    return getattr(t, "shared", {}).get(name)
 
 
-# Sections that read the set of active users; they share one summary of the log.
+# Sections that read the set of active users or the 90-day daily series; each
+# summary is computed once per run and shared.
 USES_USER_ACTIVITY = {"kpis", "activationByType", "cohort"}
+USES_DAILY = {"kpis", "dau"}
 
 
-def share_user_activity(t: Tables, as_of, work: str) -> None:
-    """Write the per-user activity summary once and attach it to ``t``.
+def share_log_summaries(t: Tables, as_of, work: str, sections) -> None:
+    """Write the per-user activity summary and the daily series once; attach them to ``t``.
 
-    If the log cannot be read the summary is skipped; each section then fails or
+    If the log cannot be read a summary is skipped; each section then fails or
     succeeds on its own, as without it.
     """
-    path = f"{work}/shared/user_activity"
-    try:
-        P.user_activity(t.activity_logs, as_of).write.mode("overwrite").parquet(path)
-    except Exception as exc:
-        log.warning("user activity summary not written: %s", str(exc).splitlines()[0][:200])
-        return
-    t.shared = {"user_activity": t.spark.read.parquet(path)}
+    wanted = set(sections)
+    builders = {"user_activity": (USES_USER_ACTIVITY, P.user_activity),
+                "daily": (USES_DAILY, P.daily_activity)}
+    t.shared = {}
+    for name, (users_of, build) in builders.items():
+        if not users_of & wanted:
+            continue
+        path = f"{work}/shared/{name}"
+        try:
+            build(t.activity_logs, as_of).write.mode("overwrite").parquet(path)
+        except Exception as exc:
+            log.warning("log summary %s not written: %s", name, str(exc).splitlines()[0][:200])
+            continue
+        t.shared[name] = t.spark.read.parquet(path)
 
 
 def _one(spark: SparkSession, payload: Column) -> DataFrame:
@@ -93,7 +102,7 @@ def _one(spark: SparkSession, payload: Column) -> DataFrame:
 
 def kpis_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
     k = P.kpis_section(t.users, t.auth_users, t.activity_logs, t.subscriptions, prev, as_of,
-                       _shared(t))
+                       _shared(t), _shared(t, "daily"))
     return k.select(document(
         appOpens=F.col("app_opens"), accounts=F.col("accounts"),
         activationPct=F.col("activation_pct"), mau30=F.col("mau30"),
@@ -108,7 +117,8 @@ def signups_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 
 def dau_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    d = P.daily_activity(t.activity_logs, as_of)
+    d = _shared(t, "daily")
+    d = P.daily_activity(t.activity_logs, as_of) if d is None else d
     return _one(t.spark, json_array_text(d, ["day"], json_tuple_text(_day("day"), "dau", "checkins")))
 
 
@@ -153,11 +163,14 @@ def streaks_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 
 def stickiness_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    s = P.stickiness(t.activity_logs, as_of)
+    """Yesterday's stickiness and the weekly series, from one pass over the log:
+    the latest point of the series is yesterday's figure."""
     series = P.stickiness_series(t.activity_logs, as_of)
-    pts = json_array_text(series, ["week_end"], json_tuple_text(_day("week_end"), "dau_mau"))
-    return s.select(document(dauMau=F.col("dau_mau"), dau=F.col("dau"), mau=F.col("mau"),
-                             series=embed(pts)).alias("payload"))
+    agg = series.agg(F.max_by(F.struct("dau_mau", "dau", "mau"), "week_end").alias("top"),
+                     json_array_agg(["week_end"], json_tuple_text(_day("week_end"), "dau_mau"))
+                     .alias("pts"))
+    return agg.select(document(dauMau=F.col("top.dau_mau"), dau=F.col("top.dau"),
+                               mau=F.col("top.mau"), series=embed(F.col("pts"))).alias("payload"))
 
 
 def engagement_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
@@ -305,8 +318,7 @@ def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections,
     """
     wanted = [n for n in sections
               if available is None or set(SECTION_SOURCES[n]) <= set(available)]
-    if USES_USER_ACTIVITY & set(wanted):
-        share_user_activity(t, as_of, work)
+    share_log_summaries(t, as_of, work, wanted)
 
     def build(name: str) -> str | None:
         try:

@@ -98,6 +98,12 @@ def test_cold_start_refresh(spark):
     assert kpis["rating"] is None and kpis["reviews"] is None
     panel = json.loads(plain.where("section = 'activationByType'").first().payload)
     assert [row[0] for row in panel] == ["Anonymous", "Google", "Apple"]
+    stick = json.loads(plain.where("section = 'stickiness'").first().payload)
+    s = P.stickiness(t.activity_logs, snapshot.AS_OF).first()
+    assert (stick["dau"], stick["mau"], stick["dauMau"]) == (s.dau, s.mau, s.dau_mau)
+    assert len(stick["series"]) == 8 and stick["series"][-1][1] == s.dau_mau
+    dau = json.loads(plain.where("section = 'dau'").first().payload)
+    assert len(dau) == P.daily_activity(t.activity_logs, snapshot.AS_OF).count()
 
 
 def test_missing_sources_keep_previous_sections(spark):

@@ -20,8 +20,10 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from habitlens.functions.expressions import iso_instant, ts_lit
 from habitlens.functions.jsontext import (
@@ -34,6 +36,7 @@ from habitlens.session import run_dir
 from habitlens.sources import feeds as S
 from habitlens.sources.snapshot import read_snapshot, write_snapshot
 from habitlens.sources.snapshot import seal_rows as seal
+from habitlens.sources.snapshot import unseal_rows as unseal
 from habitlens.sources.tables import Tables, table_path
 
 log = logging.getLogger(__name__)
@@ -55,6 +58,8 @@ SECTION_SOURCES = {
     "reachoutHistory": ["sheet_rows"], "vitals": ["vitals_rows"],
 }
 REACHOUT_SOURCE = "sheet version history + live activity sheet"
+FRESH_SCHEMA = T.StructType([T.StructField("section", T.StringType()),
+                             T.StructField("payload", T.StringType())])
 
 
 def _day(c: str) -> Column:
@@ -308,13 +313,15 @@ def _generated_at(spark: SparkSession, as_of) -> DataFrame:
 
 
 def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections, as_of,
-                     work: str, available=None, parallel: int = 6) -> tuple[DataFrame, list[str]]:
+                     work: str, available=None, parallel: int = 6,
+                     key: bytes | None = None) -> tuple[DataFrame, list[str]]:
     """Build and write each section under its own guard; return the fresh rows and
     the names that succeeded (``generatedAt`` always does).
 
     Sections are independent Spark jobs, so up to ``parallel`` of them are submitted
     at once from a thread pool; the cluster interleaves their stages instead of
-    idling between many small jobs.
+    idling between many small jobs. With a key the fresh sections are stored
+    sealed, so no payload is written in clear.
     """
     wanted = [n for n in sections
               if available is None or set(SECTION_SOURCES[n]) <= set(available)]
@@ -322,8 +329,10 @@ def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections,
 
     def build(name: str) -> str | None:
         try:
-            (BUILDERS[name](t, prev, as_of).select(F.lit(name).alias("section"), "payload")
-             .write.mode("overwrite").parquet(f"{work}/fresh/{name}"))
+            rows = BUILDERS[name](t, prev, as_of).select(F.lit(name).alias("section"), "payload")
+            if key is not None:
+                rows = seal(rows, key, keep=("section",))
+            rows.write.mode("overwrite").parquet(f"{work}/fresh/{name}")
             return name
         except Exception as exc:  # a failed source keeps its previous section
             log.warning("section %s not refreshed: %s", name, str(exc).splitlines()[0][:200])
@@ -333,15 +342,25 @@ def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections,
         done = [n for n in pool.map(build, wanted) if n]
     fresh = _generated_at(spark, as_of)
     for name in done:
-        fresh = fresh.unionByName(spark.read.parquet(f"{work}/fresh/{name}"))
+        stored = spark.read.parquet(f"{work}/fresh/{name}")
+        if key is not None:
+            stored = unseal(stored, key, FRESH_SCHEMA, keep=("section",))[0]
+        fresh = fresh.unionByName(stored.select("section", "payload"))
     return fresh, done + ["generatedAt"]
 
 
 def publish(spark: SparkSession, merged: DataFrame, refreshed, work: str,
             key: bytes | None = None) -> DataFrame:
-    """Write the merged snapshot (sealed when keyed), then the manifest; return the manifest."""
-    merged.write.mode("overwrite").parquet(f"{work}/snapshot_plain")
-    stored = spark.read.parquet(f"{work}/snapshot_plain")
+    """Write the merged snapshot (sealed when keyed), then the manifest; return the manifest.
+
+    Without a key the merged rows are also kept as ``snapshot_plain``; with a key
+    no plain copy of any payload is written.
+    """
+    if key is None:
+        merged.write.mode("overwrite").parquet(f"{work}/snapshot_plain")
+        stored = spark.read.parquet(f"{work}/snapshot_plain")
+    else:
+        stored = merged
     write_snapshot(stored, f"{work}/snapshot", key)
     manifest = stored.select("section", "refreshed_at",
                              (~F.col("section").isin(*refreshed)).alias("carried"))
@@ -379,16 +398,19 @@ def scheduled_refresh(spark: SparkSession, location: str, as_of=AS_OF, key: byte
     """One whole refresh: previous snapshot, every section, merge, publish, manifest.
 
     ``work`` is the new folder the run writes (a fresh one under the shared folder
-    by default): ``fresh/<section>``, ``snapshot_plain``, the published
-    ``snapshot`` (sealed with ``key``) and, last, ``manifest``.
+    by default): ``fresh/<section>``, the published ``snapshot`` (sealed with
+    ``key``; without one also ``snapshot_plain``) and, last, ``manifest``.
     """
     work = work or run_dir(spark, "scheduled_refresh")
     t = Tables(spark, location)
     prev = previous_snapshot(spark, location, key)
-    prev.write.mode("overwrite").parquet(f"{work}/previous")
-    prev = spark.read.parquet(f"{work}/previous")
+    if key is None:
+        prev.write.mode("overwrite").parquet(f"{work}/previous")
+        prev = spark.read.parquet(f"{work}/previous")
+    else:
+        prev = prev.persist(StorageLevel.MEMORY_ONLY)
     fresh, done = refresh_sections(spark, t, prev, PRODUCT_SECTIONS + FEED_SECTIONS, as_of, work,
-                                   available)
+                                   available, key=key)
     return publish(spark, merge_snapshot(prev, fresh, done, as_of), done, work, key)
 
 

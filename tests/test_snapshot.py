@@ -148,3 +148,16 @@ def test_dashboard_from_sealed_snapshot(spark):
     sealed = {(r.report, r.ord, r.row) for r in dashboard.dashboard_report(spark, out, KEY).collect()}
     plain = {(r.report, r.ord, r.row) for r in dashboard.dashboard_report(spark, out).collect()}
     assert sealed == plain and any(r[0] == "kpi_cards" for r in plain)
+
+
+def test_keyed_refresh_writes_no_plain_payloads(spark):
+    loc = location_with(TABLES)
+    work = tempfile.mkdtemp(prefix="habitlens-run-")
+    m = _manifest(snapshot.scheduled_refresh(spark, loc, key=KEY, work=work))
+    assert m["kpis"] is False and m["funnel"] is True
+    assert not os.path.exists(os.path.join(work, "snapshot_plain"))
+    for name in os.listdir(os.path.join(work, "fresh")):
+        stored = spark.read.parquet(os.path.join(work, "fresh", name))
+        assert set(stored.columns) == {"section", "iv", "ct"}
+    opened = SS.open_snapshot(spark.read.parquet(os.path.join(work, "snapshot")), KEY)
+    assert {r.section for r in opened.collect()} == set(m)

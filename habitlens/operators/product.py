@@ -225,6 +225,21 @@ def cohort_activation(users: DataFrame, logs: DataFrame, since="2026-02-01",
                     pct("active", "users", 1).alias("pct"))
 
 
+def subscription_conversion(users: DataFrame, subs: DataFrame, since="2026-02-01") -> DataFrame:
+    """Share of each sign-up month (from ``since``) holding a subscription that is not free.
+
+    Paying users are reduced to distinct ids before the join, so a user with many
+    subscriptions counts once.
+    """
+    paying = (subs.where(F.col("status").isNotNull() & (F.col("status") != F.lit("free")))
+              .select(F.col("user_id").alias("pid")).distinct())
+    u = users.where(F.col("created_at") >= ts_lit(since)).select("id", "created_at")
+    j = u.join(paying, u["id"] == F.col("pid"), "left")
+    g = (j.groupBy(F.trunc(utc_day("created_at"), "month").alias("month"))
+         .agg(F.count(F.lit(1)).alias("users"), F.count("pid").alias("paying")))
+    return g.select("month", "users", "paying", pct("paying", "users", 1).alias("pct"))
+
+
 # --------------------------------------------------------------------------- retention
 
 def cohort_retention(users: DataFrame, logs: DataFrame, as_of, weeks: int | None = 10,
@@ -398,6 +413,27 @@ def stickiness_history(logs: DataFrame, start, end, window: int = 30) -> DataFra
                          ratio("dau", "mau", 3).alias("dau_mau"))
 
 
+def weekly_active_users(logs: DataFrame, start, end) -> DataFrame:
+    """Distinct users and check-ins per Monday week of ``activity_date``.
+
+    Every week whose Monday lies from the week of ``start`` to the week of ``end``
+    is returned, weeks without logs as zeros. Grouping by (week, user) first keeps a
+    heavy account to one row per task and week before the shuffle.
+    """
+    spark = logs.sparkSession
+    w0, w1 = week_monday(to_date(start)), week_monday(to_date(end))
+    rows = logs.where(F.col("activity_date").between(F.lit(w0), F.lit(w1 + _dt.timedelta(days=6))))
+    per_user = (rows.groupBy(monday_of("activity_date").alias("week"), "user_id")
+                .agg(F.count(F.lit(1)).alias("c")))
+    g = per_user.groupBy("week").agg(F.count(F.lit(1)).alias("wau"),
+                                     F.sum("c").cast("long").alias("checkins"))
+    spine = spark.range(1).select(F.explode(F.sequence(F.lit(w0), F.lit(w1), F.expr("INTERVAL 7 DAYS")))
+                                  .alias("week"))
+    return (F.broadcast(spine).join(g, "week", "left")
+            .select("week", F.coalesce("wau", F.lit(0)).cast("long").alias("wau"),
+                    F.coalesce("checkins", F.lit(0)).cast("long").alias("checkins")))
+
+
 # --------------------------------------------------------------------------- approximate
 
 def approx_daily_activity(logs: DataFrame, rsd: float = 0.01) -> DataFrame:

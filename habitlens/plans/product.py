@@ -141,3 +141,13 @@ def kpi_history(spark: SparkSession, location: str, start="2025-10-01",
                 end="2026-06-09") -> DataFrame:
     t = Tables(spark, location)
     return P.kpi_history(t.users, t.auth_users, t.activity_logs, start, end)
+
+
+def weekly_active_users(spark: SparkSession, location: str, start="2025-09-01",
+                        end="2026-06-07") -> DataFrame:
+    return P.weekly_active_users(Tables(spark, location).activity_logs, start, end)
+
+
+def subscription_conversion(spark: SparkSession, location: str, since="2026-02-01") -> DataFrame:
+    t = Tables(spark, location)
+    return P.subscription_conversion(t.users, t.subscriptions, since)

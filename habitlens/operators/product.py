@@ -164,26 +164,34 @@ def outcome_counts(logs: DataFrame, as_of, days: int = 30,
                          "n", F.row_number().over(w).alias("rank"))
 
 
+def shares_within(df: DataFrame, col: str = "n", by=(), places: int = 2) -> DataFrame:
+    """Each row's share of ``col`` within its ``by`` group, to ``places`` decimals.
+
+    Meant for aggregated rows (one per slice), so a group's rows fit in one task.
+    """
+    total = F.sum(col).over(Window.partitionBy(*by)) if by else F.sum(col).over(Window.partitionBy())
+    return df.withColumn("pct", pct(F.col(col), total, places))
+
+
 def share_of_total(logs: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Each status's share of the last ``days`` of check-ins, to two places."""
-    counts = status_counts(logs, as_of, days)
-    total = counts.agg(F.sum("n"))
-    return counts.select("status", "n", pct(F.col("n"), total.scalar(), 2).alias("pct"))
+    return shares_within(status_counts(logs, as_of, days)).select("status", "n", "pct")
+
 
+def series_peak(daily: DataFrame, columns=("dau", "checkins"), by=()) -> DataFrame:
+    """Maximum of each series column and the earliest day reaching it, per ``by`` group.
 
-def series_peak(daily: DataFrame, columns=("dau", "checkins")) -> DataFrame:
-    """Maximum of each series column and the earliest day reaching it."""
+    One aggregation serves every column: ``min_by`` ordered by ``(-value, day)``
+    picks the earliest day of the maximum, and NULL values are left out.
+    """
     aggs = []
     for c in columns:
-        v = daily.where(F.col(c).isNotNull())
-        aggs.append(v.agg(F.max(c).alias("value"),
-                          F.min_by("day", F.struct((-F.col(c)).alias("neg"), F.col("day")))
-                          .alias("day"))
-                    .select(F.lit(c).alias("series"), "day", F.col("value").cast("long")))
-    out = aggs[0]
-    for a in aggs[1:]:
-        out = out.unionByName(a)
-    return out
+        order = F.when(F.col(c).isNotNull(), F.struct((-F.col(c)).alias("neg"), F.col("day")))
+        aggs += [F.max(c).alias(f"{c}__value"), F.min_by("day", order).alias(f"{c}__day")]
+    g = daily.groupBy(*by).agg(*aggs)
+    return g.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("series"), F.col(f"{c}__day").alias("day"),
+                 F.col(f"{c}__value").cast("long").alias("value")) for c in columns])))
 
 
 # --------------------------------------------------------------------------- activation

@@ -138,6 +138,32 @@ def read_table(spark: SparkSession, location: str, name: str,
     return raw.select(*[raw[f.name] for f in expected.fields])
 
 
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str | None = None,
+                    schema: T.StructType | None = None, partition_column: str | None = None,
+                    lower: int | None = None, upper: int | None = None,
+                    num_partitions: int | None = None,
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """Read a table straight from the product database over JDBC.
+
+    With ``partition_column`` (a numeric or date column such as the id) Spark
+    reads ``num_partitions`` ranges between ``lower`` and ``upper`` in parallel
+    instead of one connection pulling every row. The result is checked against
+    the expected schema like a stored table (``name`` picks it from
+    :data:`SCHEMAS`), and only the expected columns are kept.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower)).option("upperBound", str(upper))
+                  .option("numPartitions", str(num_partitions or 1)))
+    raw = reader.load()
+    expected = schema or SCHEMAS[name or table]
+    check_schema(raw.schema, expected, table)
+    return raw.select(*[raw[f.name] for f in expected.fields])
+
+
 def read_activity_logs(spark: SparkSession, location: str) -> DataFrame:
     """The check-in log, every stored row unchanged (repeats included)."""
     return read_table(spark, location, "activity_logs")

@@ -146,3 +146,24 @@ def test_sheet_rows_counting(spark):
         (6, [])], "row_id long, cells array<string>")
     got = FD.activity_log_daily(read_sheet_rows(rows)).collect()
     assert [tuple(r) for r in got] == [("2026-03-04", 3)]
+
+
+def test_series_peak_per_group_takes_earliest_tie(spark):
+    daily = spark.createDataFrame([
+        ("a", d(5, 1), 3, 10), ("a", d(5, 2), 5, None), ("a", d(5, 3), 5, 9),
+        ("b", d(5, 1), None, 1), ("b", d(5, 2), 2, 1)], "app string, day date, dau long, checkins long")
+    got = {(r.app, r.series): (r.day, r.value) for r in P.series_peak(daily, by=["app"]).collect()}
+    assert got == {("a", "dau"): (d(5, 2), 5), ("a", "checkins"): (d(5, 1), 10),
+                   ("b", "dau"): (d(5, 2), 2), ("b", "checkins"): (d(5, 1), 1)}
+
+
+def test_series_peak_of_empty_series_is_null(spark):
+    empty = spark.createDataFrame([], "day date, dau long, checkins long")
+    rows = {r.series: (r.day, r.value) for r in P.series_peak(empty).collect()}
+    assert rows == {"dau": (None, None), "checkins": (None, None)}
+
+
+def test_shares_within_groups(spark):
+    rows = spark.createDataFrame([("x", "a", 1), ("x", "b", 3), ("y", "a", 2)], "g string, k string, n long")
+    got = {(r.g, r.k): r.pct for r in P.shares_within(rows, by=["g"]).collect()}
+    assert got == {("x", "a"): 25.0, ("x", "b"): 75.0, ("y", "a"): 100.0}

@@ -274,8 +274,15 @@ def cohort_retention(users: DataFrame, logs: DataFrame, as_of, weeks: int | None
     lcond = F.col("status").isin(*statuses) & (F.col("activity_date") <= F.lit(today))
     if lo_date is not None:
         lcond = lcond & (F.col("activity_date") >= F.lit(lo_date))
-    pairs = logs.where(lcond).select("user_id", "activity_date").distinct()
-    j = cohorts.join(pairs, "user_id", "left")
+    pairs = (logs.where(lcond).select(F.col("user_id").alias("pid"), "activity_date").distinct())
+    # Only dates inside some window can matter, so the range goes into the join
+    # condition: users keep their row (left join) and the aggregate sees at most
+    # one row per user and day of the windows.
+    first = min(lo for lo, _, _ in windows.values())
+    last = max(hi for _, hi, _ in windows.values())
+    j = cohorts.join(pairs, (F.col("pid") == F.col("user_id"))
+                     & F.col("activity_date").between(F.date_add("signup", first),
+                                                      F.date_add("signup", last)), "left")
     off = F.datediff(F.col("activity_date"), F.col("signup"))
     per_user = (j.groupBy("user_id", "signup")
                 .agg(*[F.bool_or(off.between(lo, hi)).alias(name)

@@ -124,3 +124,21 @@ def test_activity_merge_stream_matches_batch_merge(spark):
     want = FD.merge_daily_max(history, FD.activity_log_daily(S.read_sheet_rows(t.sheet_rows)))
     assert sorted(map(tuple, J.read_merged(spark, f"{work}/out").collect())) == \
         sorted(map(tuple, want.collect()))
+
+
+def test_daily_stream_restart_matches_one_run(spark, logs):
+    ordered = logs.withColumn("_p", F.ntile(3).over(Window.orderBy("created_at")))
+    parts = [ordered.where(F.col("_p") == i).drop("_p") for i in (1, 2, 3)]
+    one_src, one_work = fresh(), fresh()
+    for p in parts:
+        land(spark, p, one_src, "activity_logs", 1)
+    J.write_daily(J.daily_activity_stream(J.stream_table(spark, one_src, "activity_logs", 1)),
+                  f"{one_work}/out", f"{one_work}/ck").awaitTermination()
+    src, work = fresh(), fresh()
+    for p in parts:
+        land(spark, p, src, "activity_logs", 1)
+        J.write_daily(J.daily_activity_stream(J.stream_table(spark, src, "activity_logs", 1)),
+                      f"{work}/out", f"{work}/ck").awaitTermination()
+    once = sorted(map(tuple, spark.read.schema(J.DAILY_SCHEMA).parquet(f"{one_work}/out").collect()))
+    restarted = sorted(map(tuple, spark.read.schema(J.DAILY_SCHEMA).parquet(f"{work}/out").collect()))
+    assert restarted == once and len({r[0] for r in restarted}) == len(restarted)

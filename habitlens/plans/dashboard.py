@@ -113,6 +113,50 @@ def review_feed_from(snapshot: DataFrame) -> DataFrame:
     return R.review_feed(FD.ranked(recent("ios").unionByName(recent("play"))))
 
 
+def leak_from(snapshot: DataFrame) -> DataFrame:
+    """Ever-active and never-active users from the ``kpis`` section, with shares."""
+    k = _section(snapshot, "kpis")
+    ever = F.coalesce(F.get_json_object("payload", "$.everActive"),
+                      F.get_json_object("payload", "$.prayedEver")).try_cast("bigint")
+    leaked = F.get_json_object("payload", "$.leaked").try_cast("bigint")
+    rows = k.select(F.inline(F.array(
+        F.struct(F.lit(0).alias("pos"), F.lit("active").alias("label"), ever.cast("double").alias("value")),
+        F.struct(F.lit(1).alias("pos"), F.lit("leaked").alias("label"), leaked.cast("double").alias("value")))))
+    return shares(rows)
+
+
+def retention_from(snapshot: DataFrame) -> DataFrame:
+    items = F.from_json("payload", "array<struct<cohortWeek:string,size:bigint,d1:double,d7:double,"
+                        "d30:double>>")
+    r = _section(snapshot, "retention").select(F.explode(items).alias("r"))
+    return r.select(F.try_to_date(F.col("r.cohortWeek"), "yyyy-MM-dd").alias("cohort_week"),
+                    "r.size", "r.d1", "r.d7", "r.d30")
+
+
+def engagement_from(snapshot: DataFrame) -> DataFrame:
+    t = _tuples(snapshot, "engagement", "$.byPrayer")
+    return t.select("pos", F.get("t", 0).alias("category"),
+                    F.get("t", 1).try_cast("bigint").alias("total"),
+                    *[F.get("t", i + 2).try_cast("double").alias(c)
+                      for i, c in enumerate(("on_time_pct", "late_pct", "missed_pct"))])
+
+
+def streaks_from(snapshot: DataFrame) -> DataFrame:
+    items = F.from_json(F.get_json_object("payload", "$.buckets"), "array<struct<label:string,users:bigint>>")
+    return (_section(snapshot, "streaks").select(F.posexplode(items).alias("pos", "b"))
+            .select("pos", "b.label", "b.users"))
+
+
+def star_distribution_from(snapshot: DataFrame) -> DataFrame:
+    parts = []
+    for store, path in (("ios", "$.ios.dist"), ("play", "$.play.distLast7d")):
+        m = F.from_json(F.get_json_object("payload", path), "map<string, string>")
+        parts.append(_section(snapshot, "stores").select(F.explode(m).alias("stars", "n"))
+                     .select(F.lit(store).alias("store"), F.col("stars").try_cast("int").alias("stars"),
+                             F.col("n").try_cast("bigint").alias("n")))
+    return parts[0].unionByName(parts[1])
+
+
 def reports(snapshot: DataFrame) -> DataFrame:
     """Every dashboard table from one snapshot, as ``(report, ord, row)``."""
     daily = daily_series(snapshot)
@@ -134,6 +178,11 @@ def reports(snapshot: DataFrame) -> DataFrame:
         _report("reachout", label_values(snapshot, "reachout"), ["pos"]),
         _report("top_countries", label_values(snapshot, "geo", "$.countries_pct"), ["pos"]),
         _report("stickiness_series", label_values(snapshot, "stickiness", "$.series"), ["pos"]),
+        _report("leak_split", leak_from(snapshot), ["pos"]),
+        _report("retention", retention_from(snapshot), ["cohort_week"]),
+        _report("engagement", engagement_from(snapshot), ["pos"]),
+        _report("streak_buckets", streaks_from(snapshot), ["pos"]),
+        _report("star_distribution", star_distribution_from(snapshot), ["store", "stars"]),
     ]
     out = parts[0]
     for p in parts[1:]:

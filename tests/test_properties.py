@@ -80,3 +80,14 @@ def test_no_python_in_plans(spark, job):
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                  "PythonUDF"):
         assert node not in plan
+
+
+def test_partitioned_log_is_pruned_by_activity_date(spark, tmp_path):
+    logs = Tables(spark, data_dir("sf0.001")).activity_logs
+    logs.write.partitionBy("activity_date").parquet(str(tmp_path / "activity_logs.parquet"))
+    stored = Tables(spark, str(tmp_path)).activity_logs
+    assert stored.columns == logs.columns
+    df = P.stickiness(stored, AS_OF)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(activity_date" in plan
+    assert tuple(df.first()) == tuple(P.stickiness(logs, AS_OF).first())

@@ -135,25 +135,29 @@ def counted_days(sheet_stream: DataFrame) -> DataFrame:
     return FD.activity_log_daily(rows)
 
 
+def overlay_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Write version ``v=<batch id>``: the stored history merged by maximum with the
+    batch's cumulative day counts. Replaying a batch rewrites the same version."""
+    spark = batch.sparkSession
+    stored = spark.read.schema(DAY_COUNTS_SCHEMA).parquet(f"{out}/history")
+    merged = FD.merge_daily_max(stored, batch.select("day", F.col("n").cast("long")))
+    merged.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
+
+
 def activity_merge_stream(sheet_stream: DataFrame, history: DataFrame, out: str,
                           checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep ``out`` equal to the day-wise maximum of ``history`` and the live counts.
 
     The streaming aggregate holds cumulative counts per day (one row per calendar
     day); every micro-batch writes the complete merged table as version
-    ``v=<batch id>``, so a replayed batch reproduces the same version.
+    ``v=<batch id>`` (:func:`overlay_batch`), so a replayed batch reproduces the
+    same version.
     """
-    spark = sheet_stream.sparkSession
     hist = history.select("day", F.col("n").cast("long").alias("n"))
     hist.write.mode("overwrite").parquet(f"{out}/history")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.schema(DAY_COUNTS_SCHEMA).parquet(f"{out}/history")
-        merged = FD.merge_daily_max(stored, batch.select("day", F.col("n").cast("long")))
-        merged.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
-
     w = (counted_days(sheet_stream).writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint).foreachBatch(merge))
+         .option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda df, bid: overlay_batch(df, bid, out)))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
     return w.start()
 

@@ -124,6 +124,12 @@ def test_activity_merge_stream_matches_batch_merge(spark):
     want = FD.merge_daily_max(history, FD.activity_log_daily(S.read_sheet_rows(t.sheet_rows)))
     assert sorted(map(tuple, J.read_merged(spark, f"{work}/out").collect())) == \
         sorted(map(tuple, want.collect()))
+    # Replaying the last batch (its cumulative counts) rewrites the same result.
+    last = J.committed_versions(spark, f"{work}/out")[-1]
+    counts = FD.activity_log_daily(S.read_sheet_rows(t.sheet_rows))
+    J.overlay_batch(counts, last, f"{work}/out")
+    assert sorted(map(tuple, J.read_merged(spark, f"{work}/out").collect())) == \
+        sorted(map(tuple, want.collect()))
 
 
 def test_daily_stream_restart_matches_one_run(spark, logs):

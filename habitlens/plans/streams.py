@@ -25,18 +25,26 @@ def _dirs(spark: SparkSession, name: str, out: str | None, checkpoint: str | Non
 
 
 def ingest_activity_log_stream(spark: SparkSession, location: str, out: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
-    """Append the check-in log stream to a stored table, exactly once per row."""
+                               checkpoint: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append the check-in log stream to a stored table, exactly once per row.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is taken
+    in many committed steps instead of one long batch.
+    """
     out, checkpoint = _dirs(spark, "ingest_activity_log_stream", out, checkpoint)
-    J.ingest_logs(J.stream_table(spark, location, "activity_logs"), out, checkpoint).awaitTermination()
+    stream = J.stream_table(spark, location, "activity_logs", max_files_per_trigger)
+    J.ingest_logs(stream, out, checkpoint).awaitTermination()
     return J.read_ingested(spark, out)
 
 
 def stream_daily_activity(spark: SparkSession, location: str, lateness: str = "2 days",
-                          out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                          out: str | None = None, checkpoint: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Closed days' distinct users and check-ins, kept current from the log stream."""
     out, checkpoint = _dirs(spark, "stream_daily_activity", out, checkpoint)
-    daily = J.daily_activity_stream(J.stream_table(spark, location, "activity_logs"), lateness)
+    stream = J.stream_table(spark, location, "activity_logs", max_files_per_trigger)
+    daily = J.daily_activity_stream(stream, lateness)
     J.write_daily(daily, out, checkpoint).awaitTermination()
     return spark.read.schema(J.DAILY_SCHEMA).parquet(out)
 

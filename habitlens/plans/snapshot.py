@@ -15,6 +15,7 @@ results into the previous snapshot:
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 import os
 from collections.abc import Callable
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from habitlens.functions.expressions import iso_instant, ts_lit
+from habitlens.functions.expressions import iso_instant, to_instant, ts_lit
 from habitlens.functions.jsontext import (
     document, embed, json_array_agg, json_array_text, json_literal, json_object_text, json_tuple_text,
     merge_objects)
@@ -77,28 +78,55 @@ USES_USER_ACTIVITY = {"kpis", "activationByType", "cohort"}
 USES_DAILY = {"kpis", "dau"}
 
 
+RECENT_SECTIONS = {"dau", "outcomes", "stickiness", "engagement", "retention"}
+
+
+def recent_logs(logs: DataFrame, as_of) -> DataFrame:
+    """The log rows any windowed section can use: written in the last 90 days, or
+    dated on or after the earliest activity window (retention cohorts, the eight
+    stickiness anchors, the category window), up to the last planned date."""
+    today = to_instant(as_of).date()
+    earliest = min(today - _dt.timedelta(days=1 + 7 * 7 + 29),
+                   P.week_monday(today) - _dt.timedelta(weeks=10) + _dt.timedelta(days=1),
+                   today - _dt.timedelta(days=30))
+    return logs.where((F.col("created_at") >= ts_lit(to_instant(as_of) - _dt.timedelta(days=90)))
+                      | (F.col("activity_date") >= F.lit(earliest)))
+
+
 def share_log_summaries(t: Tables, as_of, work: str, sections) -> None:
-    """Write the per-user activity summary and the daily series once; attach them to ``t``.
+    """Write shared log summaries once and attach them to ``t``.
+
+    * ``recent_logs`` - the recent slice of the log that every windowed section
+      reads instead of the whole log (one full scan instead of one per section);
+    * ``user_activity`` - per-user 24-hour count and latest check-in;
+    * ``daily`` - the 90-day daily series, from the recent slice.
 
     If the log cannot be read a summary is skipped; each section then fails or
     succeeds on its own, as without it.
     """
     wanted = set(sections)
-    builders = {"user_activity": (USES_USER_ACTIVITY, P.user_activity),
-                "daily": (USES_DAILY, P.daily_activity)}
     t.shared = {}
-    for name, (users_of, build) in builders.items():
+    steps = [("recent_logs", RECENT_SECTIONS | USES_DAILY, lambda: recent_logs(t.activity_logs, as_of)),
+             ("user_activity", USES_USER_ACTIVITY, lambda: P.user_activity(t.activity_logs, as_of)),
+             ("daily", USES_DAILY, lambda: P.daily_activity(_logs(t), as_of))]
+    for name, users_of, build in steps:
         if not users_of & wanted:
             continue
         path = f"{work}/shared/{name}"
         try:
-            build(t.activity_logs, as_of).write.mode("overwrite").parquet(path)
+            build().write.mode("overwrite").parquet(path)
         except Exception as exc:
             log.warning("log summary %s not written: %s", name, str(exc).splitlines()[0][:200])
             continue
         t.shared[name] = t.spark.read.parquet(path)
 
 
+def _logs(t: Tables) -> DataFrame:
+    """The log slice windowed sections read: the shared recent slice when written."""
+    recent = _shared(t, "recent_logs")
+    return t.activity_logs if recent is None else recent
+
+
 def _one(spark: SparkSession, payload: Column) -> DataFrame:
     return spark.range(1).select(payload.alias("payload"))
 
@@ -123,12 +151,12 @@ def signups_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 def dau_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
     d = _shared(t, "daily")
-    d = P.daily_activity(t.activity_logs, as_of) if d is None else d
+    d = P.daily_activity(_logs(t), as_of) if d is None else d
     return _one(t.spark, json_array_text(d, ["day"], json_tuple_text(_day("day"), "dau", "checkins")))
 
 
 def outcomes_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    o = P.outcome_counts(t.activity_logs, as_of)
+    o = P.outcome_counts(_logs(t), as_of)
     return _one(t.spark, json_array_text(o, ["rank"], json_tuple_text("label", "n")))
 
 
@@ -143,7 +171,7 @@ def cohort_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 
 def retention_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    r = P.cohort_retention(t.users, t.activity_logs, as_of)
+    r = P.cohort_retention(t.users, _logs(t), as_of)
     item = F.to_json(F.struct(_day("cohort_week").alias("cohortWeek"), "size", "d1", "d7", "d30"),
                      {"ignoreNullFields": "false"})
     return _one(t.spark, json_array_text(r, ["cohort_week"], item))
@@ -170,7 +198,7 @@ def streaks_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 def stickiness_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
     """Yesterday's stickiness and the weekly series, from one pass over the log:
     the latest point of the series is yesterday's figure."""
-    series = P.stickiness_series(t.activity_logs, as_of)
+    series = P.stickiness_series(_logs(t), as_of)
     agg = series.agg(F.max_by(F.struct("dau_mau", "dau", "mau"), "week_end").alias("top"),
                      json_array_agg(["week_end"], json_tuple_text(_day("week_end"), "dau_mau"))
                      .alias("pts"))
@@ -179,7 +207,7 @@ def stickiness_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 
 def engagement_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    q = P.category_quality(t.activity_logs, as_of)
+    q = P.category_quality(_logs(t), as_of)
     rows = json_array_text(q, ["ord"], json_tuple_text("category", "total", "on_time_pct",
                                                       "late_pct", "missed_pct"))
     return _one(t.spark, document(byPrayer=embed(rows)))

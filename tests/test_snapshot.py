@@ -161,3 +161,17 @@ def test_keyed_refresh_writes_no_plain_payloads(spark):
         assert set(stored.columns) == {"section", "iv", "ct"}
     opened = SS.open_snapshot(spark.read.parquet(os.path.join(work, "snapshot")), KEY)
     assert {r.section for r in opened.collect()} == set(m)
+
+
+def test_shared_log_summaries_change_no_section(spark):
+    loc = location_with(TABLES)
+    prev = Tables(spark, loc).snapshot_sections
+    plain = Tables(spark, loc)
+    shared = Tables(spark, loc)
+    snapshot.share_log_summaries(shared, snapshot.AS_OF, tempfile.mkdtemp(prefix="habitlens-sh-"),
+                                 snapshot.PRODUCT_SECTIONS)
+    assert set(shared.shared) == {"recent_logs", "user_activity", "daily"}
+    for name in snapshot.PRODUCT_SECTIONS:
+        a = snapshot.BUILDERS[name](plain, prev, snapshot.AS_OF).first().payload
+        b = snapshot.BUILDERS[name](shared, prev, snapshot.AS_OF).first().payload
+        assert json.loads(a) == json.loads(b), name

@@ -175,3 +175,24 @@ def test_shared_log_summaries_change_no_section(spark):
         a = snapshot.BUILDERS[name](plain, prev, snapshot.AS_OF).first().payload
         b = snapshot.BUILDERS[name](shared, prev, snapshot.AS_OF).first().payload
         assert json.loads(a) == json.loads(b), name
+
+
+def test_dashboard_tables_follow_the_snapshot(spark):
+    loc = location_with(TABLES)
+    work = tempfile.mkdtemp(prefix="habitlens-run-")
+    snapshot.scheduled_refresh(spark, loc, work=work)
+    snap = spark.read.parquet(os.path.join(work, "snapshot_plain"))
+    rows = {}
+    for r in dashboard.reports(snap).collect():
+        rows.setdefault(r.report, []).append(json.loads(r.row))
+    kpis = json.loads(snap.where("section = 'kpis'").first().payload)
+    cards = {c["metric"]: c["value"] for c in rows["kpi_cards"]}
+    assert cards["app_opens"] == kpis["appOpens"] and cards["dau_latest"] == kpis["dauLatest"]
+    dau = json.loads(snap.where("section = 'dau'").first().payload)
+    assert cards["days_tracked"] == len(dau)
+    peak = {p["series"]: p["value"] for p in rows["series_peak"]}
+    assert peak["dau"] == max(d[1] for d in dau) and peak["checkins"] == max(d[2] for d in dau)
+    assert len(rows["signups_stacked"]) == 3 * len(json.loads(snap.where("section = 'signups'").first().payload))
+    assert sum(p["value"] for p in rows["outcome_shares"]) == \
+        sum(o[1] for o in json.loads(snap.where("section = 'outcomes'").first().payload))
+    assert len(rows["commit_calendar"]) == 360 and len(rows["review_feed"]) == 12

@@ -106,20 +106,29 @@ def share_log_summaries(t: Tables, as_of, work: str, sections) -> None:
     """
     wanted = set(sections)
     t.shared = {}
-    steps = [("recent_logs", RECENT_SECTIONS | USES_DAILY, lambda: recent_logs(t.activity_logs, as_of)),
-             ("user_activity", USES_USER_ACTIVITY, lambda: P.user_activity(t.activity_logs, as_of)),
-             ("daily", USES_DAILY, lambda: P.daily_activity(_logs(t), as_of))]
-    for name, users_of, build in steps:
+
+    def write(name: str, users_of: set, build) -> None:
         if not users_of & wanted:
-            continue
+            return
         path = f"{work}/shared/{name}"
         try:
             build().write.mode("overwrite").parquet(path)
         except Exception as exc:
             log.warning("log summary %s not written: %s", name, str(exc).splitlines()[0][:200])
-            continue
+            return
         t.shared[name] = t.spark.read.parquet(path)
 
+    def recent_then_daily() -> None:
+        write("recent_logs", RECENT_SECTIONS | USES_DAILY, lambda: recent_logs(t.activity_logs, as_of))
+        write("daily", USES_DAILY, lambda: P.daily_activity(_logs(t), as_of))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [pool.submit(recent_then_daily),
+                pool.submit(write, "user_activity", USES_USER_ACTIVITY,
+                            lambda: P.user_activity(t.activity_logs, as_of))]
+        for j in jobs:
+            j.result()
+
 
 def _logs(t: Tables) -> DataFrame:
     """The log slice windowed sections read: the shared recent slice when written."""
@@ -341,7 +350,7 @@ def _generated_at(spark: SparkSession, as_of) -> DataFrame:
 
 
 def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections, as_of,
-                     work: str, available=None, parallel: int = 6,
+                     work: str, available=None, parallel: int = 8,
                      key: bytes | None = None) -> tuple[DataFrame, list[str]]:
     """Build and write each section under its own guard; return the fresh rows and
     the names that succeeded (``generatedAt`` always does).
@@ -353,8 +362,6 @@ def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections,
     """
     wanted = [n for n in sections
               if available is None or set(SECTION_SOURCES[n]) <= set(available)]
-    share_log_summaries(t, as_of, work, wanted)
-
     def build(name: str) -> str | None:
         try:
             rows = BUILDERS[name](t, prev, as_of).select(F.lit(name).alias("section"), "payload")
@@ -366,8 +373,15 @@ def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections,
             log.warning("section %s not refreshed: %s", name, str(exc).splitlines()[0][:200])
             return None
 
+    shared_by = USES_USER_ACTIVITY | USES_DAILY | RECENT_SECTIONS
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(wanted) or 1))) as pool:
-        done = [n for n in pool.map(build, wanted) if n]
+        # Sections that need no log summary start at once; the others are
+        # submitted after the summaries are written.
+        futures = [pool.submit(build, n) for n in wanted if n not in shared_by]
+        share_log_summaries(t, as_of, work, wanted)
+        futures += [pool.submit(build, n) for n in wanted if n in shared_by]
+        done = [f.result() for f in futures]
+    done = [n for n in done if n]
     fresh = _generated_at(spark, as_of)
     for name in done:
         stored = spark.read.parquet(f"{work}/fresh/{name}")

@@ -129,11 +129,23 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+CATALOG = "catalog:"
+
+
 def read_table(spark: SparkSession, location: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read one stored table with its expected schema, failing on a mismatch."""
+    """Read one stored table with its expected schema, failing on a mismatch.
+
+    ``location`` is a folder of Parquet tables, or ``catalog:<database>`` (or just
+    ``catalog:``) for tables registered in the session catalog, such as
+    partitioned tables of a metastore.
+    """
     expected = schema or SCHEMAS[name]
-    raw = spark.read.parquet(table_path(location, name))
+    if location.startswith(CATALOG):
+        database = location[len(CATALOG):].strip(".")
+        raw = spark.table(f"{database}.{name}" if database else name)
+    else:
+        raw = spark.read.parquet(table_path(location, name))
     check_schema(raw.schema, expected, name)
     return raw.select(*[raw[f.name] for f in expected.fields])
 

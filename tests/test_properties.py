@@ -91,3 +91,12 @@ def test_partitioned_log_is_pruned_by_activity_date(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(activity_date" in plan
     assert tuple(df.first()) == tuple(P.stickiness(logs, AS_OF).first())
+
+
+def test_catalog_tables_read_like_folders(spark):
+    location = data_dir("sf0.001")
+    for name in ("users", "auth_users", "activity_logs", "subscriptions"):
+        spark.read.parquet(f"{location}/{name}.parquet").createOrReplaceTempView(name)
+    a = product.kpi_totals(spark, "catalog:").first()
+    b = product.kpi_totals(spark, location).first()
+    assert tuple(a) == tuple(b)

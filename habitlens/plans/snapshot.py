@@ -35,10 +35,10 @@ from habitlens.operators import product as P
 from habitlens.operators import reports as R
 from habitlens.session import run_dir
 from habitlens.sources import feeds as S
-from habitlens.sources.snapshot import read_snapshot, write_snapshot
+from habitlens.sources.snapshot import empty_snapshot, open_snapshot, read_snapshot, write_snapshot
 from habitlens.sources.snapshot import seal_rows as seal
 from habitlens.sources.snapshot import unseal_rows as unseal
-from habitlens.sources.tables import Tables, table_path
+from habitlens.sources.tables import CATALOG, Tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -411,10 +411,23 @@ def publish(spark: SparkSession, merged: DataFrame, refreshed, work: str,
 
 
 def previous_snapshot(spark: SparkSession, location: str, key: bytes | None = None) -> DataFrame:
+    """The previous snapshot stored at ``location`` (sealed copy when keyed)."""
+    if location.startswith(CATALOG):
+        if key is not None and spark.catalog.tableExists(_catalog_name(location, "snapshot_sealed")):
+            sealed = spark.table(_catalog_name(location, "snapshot_sealed"))
+            return open_snapshot(sealed.select("section", "iv", "ct"), key)
+        if spark.catalog.tableExists(_catalog_name(location, "snapshot_sections")):
+            return Tables(spark, location).snapshot_sections
+        return empty_snapshot(spark)
     return read_snapshot(spark, table_path(location, "snapshot_sections"),
                          table_path(location, "snapshot_sealed"), key)
 
 
+def _catalog_name(location: str, name: str) -> str:
+    database = location[len(CATALOG):].strip(".")
+    return f"{database}.{name}" if database else name
+
+
 def refresh_product_metrics(spark: SparkSession, location: str, as_of=AS_OF,
                             work: str | None = None) -> DataFrame:
     """Recompute the database-backed sections and merge them into the previous snapshot."""

@@ -100,3 +100,12 @@ def test_catalog_tables_read_like_folders(spark):
     a = product.kpi_totals(spark, "catalog:").first()
     b = product.kpi_totals(spark, location).first()
     assert tuple(a) == tuple(b)
+
+
+def test_refresh_reads_a_catalog_snapshot(spark):
+    location = data_dir("sf0.001")
+    spark.read.parquet(f"{location}/snapshot_sections.parquet").createOrReplaceTempView("snapshot_sections")
+    prev = snapshot.previous_snapshot(spark, "catalog:")
+    assert prev.count() == spark.read.parquet(f"{location}/snapshot_sections.parquet").count()
+    spark.catalog.dropTempView("snapshot_sections")
+    assert snapshot.previous_snapshot(spark, "catalog:").count() == 0

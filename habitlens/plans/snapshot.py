@@ -72,19 +72,17 @@ def _shared(t: Tables, name: str = "user_activity") -> DataFrame | None:
     return getattr(t, "shared", {}).get(name)
 
 
-# Sections that read the set of active users or the 90-day daily series; each
-# summary is computed once per run and shared.
+# Sections that read a shared log summary: the set of active users, the 90-day
+# daily series, or the recent slice of the log. Each summary is written once per run.
 USES_USER_ACTIVITY = {"kpis", "activationByType", "cohort"}
 USES_DAILY = {"kpis", "dau"}
-
-
 RECENT_SECTIONS = {"dau", "outcomes", "stickiness", "engagement", "retention"}
 
 
 def recent_logs(logs: DataFrame, as_of) -> DataFrame:
     """The log rows any windowed section can use: written in the last 90 days, or
-    dated on or after the earliest activity window (retention cohorts, the eight
-    stickiness anchors, the category window), up to the last planned date."""
+    dated on or after the start of the earliest activity window (retention
+    cohorts, the eight stickiness anchors, the category window)."""
     today = to_instant(as_of).date()
     earliest = min(today - _dt.timedelta(days=1 + 7 * 7 + 29),
                    P.week_monday(today) - _dt.timedelta(weeks=10) + _dt.timedelta(days=1),

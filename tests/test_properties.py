@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from habitlens.operators import feeds as FD
 from habitlens.operators import product as P
 from habitlens.plans import dashboard, feeds, product, snapshot
-from habitlens.sources.tables import Tables
+from habitlens.sources.tables import SchemaMismatch, Tables, read_activity_logs
 from tests.conftest import data_dir
 
 AS_OF = "2026-06-09 12:00:00"
@@ -109,3 +109,17 @@ def test_refresh_reads_a_catalog_snapshot(spark):
     assert prev.count() == spark.read.parquet(f"{location}/snapshot_sections.parquet").count()
     spark.catalog.dropTempView("snapshot_sections")
     assert snapshot.previous_snapshot(spark, "catalog:").count() == 0
+
+
+def test_reader_fails_on_missing_or_retyped_columns(spark, tmp_path):
+    logs = Tables(spark, data_dir("sf0.001")).activity_logs
+    retyped = tmp_path / "retyped"
+    logs.withColumn("user_id", F.col("user_id").cast("string")).write.parquet(str(retyped / "activity_logs.parquet"))
+    missing = tmp_path / "missing"
+    logs.drop("status").write.parquet(str(missing / "activity_logs.parquet"))
+    extra = tmp_path / "extra"
+    logs.withColumn("note", F.lit("x")).write.parquet(str(extra / "activity_logs.parquet"))
+    for bad in (retyped, missing):
+        with pytest.raises(SchemaMismatch):
+            read_activity_logs(spark, str(bad))
+    assert read_activity_logs(spark, str(extra)).columns == logs.columns

@@ -196,3 +196,17 @@ def test_dashboard_tables_follow_the_snapshot(spark):
     assert sum(p["value"] for p in rows["outcome_shares"]) == \
         sum(o[1] for o in json.loads(snap.where("section = 'outcomes'").first().payload))
     assert len(rows["commit_calendar"]) == 360 and len(rows["review_feed"]) == 12
+
+
+def test_previous_snapshot_prefers_the_sealed_copy(spark):
+    loc = location_with(TABLES)
+    plain = Tables(spark, loc).snapshot_sections
+    SS.write_snapshot(plain, os.path.join(loc, "snapshot_sealed.parquet"), KEY)
+    opened = snapshot.previous_snapshot(spark, loc, KEY)
+    assert sorted((r.section, r.payload) for r in opened.collect()) == \
+        sorted((r.section, r.payload) for r in plain.collect())
+    with pytest.raises(SS.SnapshotAuthError):
+        snapshot.previous_snapshot(spark, loc, OTHER_KEY)
+    assert snapshot.previous_snapshot(spark, loc).count() == plain.count()
+    cold = location_with([t for t in TABLES if t != "snapshot_sections"])
+    assert snapshot.previous_snapshot(spark, cold, KEY).count() == 0

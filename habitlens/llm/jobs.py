@@ -13,7 +13,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.llm import decontamination, language_model, packing, phrase_dedup, quality, sharding, suffix_dedup, toxicity
+from habitlens.llm import decontamination, jaccard_join, language_model, packing, phrase_dedup, quality, sharding, suffix_dedup, toxicity
 from habitlens.session import run_dir
 
 
@@ -77,3 +77,8 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
     found = decontamination.contamination(_table(spark, location, "documents").select("doc_id", "text"), _table(spark, location, "benchmark"), run_dir(spark, "decontamination"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's group of near duplicates: five-word shingles, Jaccard similarity of 0.8."""
+    return jaccard_join.near_duplicates(_table(spark, location, "documents"), run_dir(spark, "jaccard-join"))

@@ -6,7 +6,8 @@ around a pivot are its region. A point lies in the region of every pivot it may
 to, so no pair is lost at a border. One distance per point and region links most copies
 to their pivot. A point that is too far from the pivot can only match points whose own
 distance to it differs by no more than the limit (triangle inequality); those go on to
-the next round, with a new pivot, until no region has an unlinked point left.
+the next round, with a new pivot, until no region has an unlinked point left. Regions
+that fit a task are finished there in the same way.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from habitlens.llm import blocks as B
 from habitlens.llm.text import LOWER, Hasher, find_words, gram_starts, grams, mix
 
 
+_TASK_POINTS, _TASK_SHINGLES = 256, 1_000_000
+
+
 def shingle_sets(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each document, one document after another, and where each starts.
 
@@ -104,6 +108,33 @@ def components(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
         now = after
 
 
+def _region_links(table: pa.Table, percent: int) -> pa.Table:
+    """The links of one small region, found as in ``links`` but within a task."""
+    keys, sets = table["key"].to_numpy(), table["shingles"].combine_chunks()
+    sets = sets.combine_chunks() if isinstance(sets, pa.ChunkedArray) else sets
+    flat, at = sets.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+    size, of = np.diff(at), np.repeat(np.arange(len(keys)), np.diff(at))
+    linked, live, out = table["linked"].to_numpy().copy(), np.ones(len(keys), bool), []
+    while (live & ~linked).any():
+        pivot = int(np.flatnonzero(live & ~linked)[0])
+        live[pivot] = False
+        both = np.bincount(of[np.isin(flat, flat[at[pivot]:at[pivot + 1]])], minlength=len(keys))
+        union = size + size[pivot] - both
+        match = live & (100 * both >= percent * union)
+        out += [(int(k), int(keys[pivot])) for k in keys[match]]
+        linked |= match
+        far = 1 - both / union
+        if (live & ~linked).any():
+            live &= ~linked | (far >= far[live & ~linked].min() - (1 - percent / 100) - 1e-9)
+    a, b = zip(*out) if out else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """Which regions (region, n) a single task can join."""
+    return members.groupBy("region").agg((F.count("*") <= _TASK_POINTS).alias("few"), (F.sum("n") <= _TASK_SHINGLES).alias("light")).selectExpr("region", "few AND light AS small")
+
+
 def links(points: DataFrame, folder: str, percent: int) -> DataFrame:
     """Enough links (a, b) between points of at least this similarity to connect all that are connected.
 
@@ -112,23 +143,29 @@ def links(points: DataFrame, folder: str, percent: int) -> DataFrame:
     spark = points.sparkSession
     held = points.select("key", F.explode("rare").alias("s"))
     pivots = held.groupBy("s").agg(F.min("key").alias("region"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = _stored(held.join(pivots, "s").select("region", "key").distinct(), f"{folder}/members")
-    now = _stored(members.join(points.select("key", "n", "shingles"), "key").withColumn("linked", F.lit(False)), f"{folder}/region-0")
+    members = _stored(held.join(pivots, "s").select("region", "key").distinct().join(points.select("key", "n"), "key"), f"{folder}/members")
+    now = members.join(_sized(members), "region").join(points.select("key", "shingles"), "key").withColumn("linked", F.lit(False))
+    now = _stored(now, f"{folder}/region-0")
     found, i = [], 0
-    while now.where("NOT linked").take(1):
+    while True:
+        found.append(_stored(now.where("small").select("region", "key", "shingles", "linked").groupBy("region").applyInArrow(
+            lambda table: _region_links(table, percent), "a long, b long"), f"{folder}/links-{i}"))
+        now = now.where("NOT small")
+        if not now.where("NOT linked").take(1):
+            break
         i += 1
         pivot = now.where("NOT linked").groupBy("region").agg(F.min_by(F.struct("key", "n", "shingles"), "key").alias("p"))
         both = F.size(F.array_intersect("shingles", "p.shingles"))
-        # Sets whose sizes alone rule out a match are not compared, but keep their bound on the distance.
         near = now.join(pivot, "region").where("key <> p.key").withColumn("both", both) \
             .withColumn("union", F.expr("n + p.n - both")).withColumn("far", F.expr("1 - both / union")) \
             .withColumn("match", F.expr(f"100 * both >= {percent} * union")).select("region", "key", "n", "shingles", F.expr("linked OR match").alias("linked"), "match", "far", F.col("p.key").alias("pivot"))
         near = _stored(near, f"{folder}/distances-{i}")
         found.append(near.where("match").select(F.col("key").alias("a"), F.col("pivot").alias("b")))
         limit = 1 - percent / 100
-        left = near.where("NOT linked").groupBy("region").agg(F.min("far").alias("least"), F.count("*").alias("open"))
+        left = near.where("NOT linked").groupBy("region").agg(F.min("far").alias("least"))
         # A linked point stays while an unlinked one may still be within reach of it.
-        now = _stored(near.join(left, "region").where(f"NOT linked OR far >= least - {limit} - 1e-9").select("region", "key", "n", "shingles", "linked"), f"{folder}/region-{i}")
+        near = near.join(left, "region").where(f"NOT linked OR far >= least - {limit} - 1e-9").select("region", "key", "n", "shingles", "linked")
+        now = _stored(near.join(_sized(near), "region"), f"{folder}/region-{i}")
         B.release(spark)
     out = points.selectExpr("key AS a", "key AS b").limit(0)
     for some in found:
@@ -142,14 +179,15 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     Two documents are linked when their sets of lower-cased ``size``-word shingles have a
     Jaccard similarity of ``percent`` or more; a group is all that links connect. ``docs``
     needs doc_id and text. A text without words, NULL included, is linked with nothing.
-    Repeated rows are in one group. A NULL id counts as larger than all others.
+    Repeated rows are in one group. A NULL id counts as larger than all others; a group of
+    nothing else has a NULL component_id.
     Intermediate tables go to ``folder``.
 
     Returns a row per document: doc_id, n_shingles and component_id, the smallest doc_id
     of its group.
     """
     spark = docs.sparkSession
-    rows = _points(docs, folder, size, percent).withColumn("id", F.coalesce("doc_id", F.lit(B.NO_ID)))
+    rows = _points(docs, folder, size, percent).withColumn("id", F.coalesce("doc_id", B.NO_ID - F.col("row")))
     full = rows.where("n > 0")
     points = full.where("shingles IS NOT NULL").groupBy("same", "n").agg(F.min_by(F.struct("rare", "shingles"), "id").alias("p"), F.min("id").alias("key"))
     points = _stored(points.select("key", "n", "p.*"), f"{folder}/distinct")
@@ -158,4 +196,4 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     groups = copies.join(joined, "node", "left").select("same", "n", F.coalesce("component", "node").alias("component"))
     own = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
     return rows.select("doc_id", "id", "same", "n").join(groups, ["same", "n"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(own != B.NO_ID, own).alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.when(own < B.NO_ID // 2, own).alias("component_id"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from habitlens.llm import decontamination, jaccard_join, language_model, packing, phrase_dedup, quality, sharding, suffix_dedup, toxicity
+from habitlens.llm import (decontamination, jaccard_join, language_model, packing, personal_data, phrase_dedup, quality,
+                           sharding, suffix_dedup, toxicity)
 from habitlens.session import run_dir
 
 
@@ -82,3 +83,20 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Every document's group of near duplicates: five-word shingles, Jaccard similarity of 0.8."""
     return jaccard_join.near_duplicates(_table(spark, location, "documents"), run_dir(spark, "jaccard-join"))
+
+
+def _digest(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Where each document holds mail addresses, IP addresses, card and phone numbers, and secrets."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    found = personal_data.find_spans(docs, personal_data.train(docs)).select("doc_id", "spans")
+    fixed = F.filter("spans", lambda s: s["kind"] != "secret")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS[:4]),
+                        F.sha2(_digest(fixed), 256).alias("base_sha256"), _digest(F.col("spans")).alias("spans"))

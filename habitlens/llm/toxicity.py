@@ -73,13 +73,14 @@ def fit_positive_unlabelled(toxic: list[np.ndarray], other: list[np.ndarray], pr
     if not toxic or not other:
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), float(start))
     keys, seen = np.unique(np.concatenate(toxic), return_counts=True)
-    often = seen >= max(2, len(toxic) // 500)
+    distinct, often = len(keys), seen >= max(2, len(toxic) // 500)
     keys, seen = keys[often], seen[often]
     rest = np.concatenate(other)
     at = np.searchsorted(keys, rest).clip(0, max(0, len(keys) - 1))
     base = np.bincount(at[keys[at] == rest], minlength=len(keys)) if len(keys) else np.zeros(0)
     share, base = seen / len(toxic), (base + 0.5) / (len(other) + 1)
-    gain = np.where(share > 2 * base, share * np.log(share / base), 0)
+    # A feature must be more frequent than chance would make one of so many.
+    gain = np.maximum(0, seen * np.log(share / base) - np.log(distinct))
     best = np.sort(np.argsort(-gain, kind="stable")[:min(most_features, int((gain > 0).sum()))])
     keys = keys[best]
     if not len(keys):

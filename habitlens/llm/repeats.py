@@ -63,14 +63,17 @@ def _minima(hashed: Hasher, window: int, short: int) -> np.ndarray:
 
 def anchored_runs(hashed: Hasher, first: np.ndarray, window: int, short: int) -> Runs:
     """All windows of all documents. ``first`` has each document's first item and the end."""
-    at = np.flatnonzero(gram_starts(first, window))
-    least = _minima(hashed, window, short)[at]
-    new = np.ones(len(at), bool)
-    new[1:] = (least[1:] != least[:-1]) | (np.diff(at) != 1)
+    least = _minima(hashed, window, short)
+    fits = gram_starts(first, window)[:len(least)]
+    new, last = fits.copy(), fits.copy()
+    new[1:] &= (least[1:] != least[:-1]) | ~fits[:-1]
+    last[:-1] &= new[1:] | ~fits[1:]
     begin = np.flatnonzero(new)
-    new |= (np.arange(len(at)) - begin[np.cumsum(new) - 1]) % _LONGEST_RUN == 0 if len(at) else new
-    begin = np.flatnonzero(new)
-    return Runs(at[begin], np.diff(begin, append=len(at)), mix(least[begin]), np.searchsorted(first, at[begin], "right") - 1)
+    count = np.flatnonzero(last) + 1 - begin
+    parts = -(-count // _LONGEST_RUN)
+    skip = _LONGEST_RUN * ranges(np.zeros(len(parts), np.int64), parts)
+    begin, count = np.repeat(begin, parts) + skip, np.minimum(np.repeat(count, parts) - skip, _LONGEST_RUN)
+    return Runs(begin, count, mix(least[begin]), np.searchsorted(first, begin, "right") - 1)
 
 
 def _grouped(keys: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,9 +13,17 @@ import numpy as np
 from habitlens.llm.text import ranges
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Stable order of keys that are not negative. Small keys are sorted together with their place, which is faster."""
+    bits = len(keys).bit_length()
+    if not len(keys) or int(keys.max()) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    return np.sort((keys.astype(np.int64) << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """The place of each key among the distinct keys, from 0."""
-    order = np.argsort(keys)
+    order = _order(keys)
     new = np.empty(len(keys), np.int64)
     ordered = keys[order]
     new[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
@@ -43,13 +51,14 @@ class RunIndex:
             if same is None and 2 * depth >= window:
                 same = self._pair(rank, left, window - depth)
             rank, depth = _ranks(self._pair(rank, left, depth)), 2 * depth
-        self.rows = np.argsort(rank, kind="stable")
+        self.rows = _order(rank)
         same = same[self.rows]
         self.head = np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]]))
 
         before = self.text[self.rows - 1]
         before[self.rows == 0] = 0
-        self.run = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
+        new = np.concatenate([[True], before[1:] != before[:-1]])
+        self.run, self.run_of = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
         self.symbol = before[self.run].astype(np.int64)
         size = np.diff(self.run, append=n)
         self.order = np.argsort(self.symbol, kind="stable")
@@ -84,7 +93,7 @@ class RunIndex:
             live = live[:np.searchsorted(-length[live], -back, "right")]
             place = start[live] + length[live] - back
             c = items[place].astype(np.int64) + 1
-            run = np.searchsorted(self.run, row[live], "right") - 1
+            run = self.run_of[row[live]].astype(np.int64)
             lost = np.flatnonzero(self.symbol[run] != c)
             if len(lost):
                 mine, want = live[lost], c[lost]
@@ -108,6 +117,6 @@ class RunIndex:
 
     def least(self, value: np.ndarray) -> np.ndarray:
         """For each row, the smallest value among texts that share ``window`` symbols with it."""
-        of_text = np.searchsorted(self.begin, self.rows, "right") - 1
+        of_text = np.repeat(np.arange(len(self.begin)), np.diff(self.begin, append=len(self.rows)))[self.rows]
         least = np.minimum.reduceat(value[of_text], self.head)
         return np.repeat(least, np.diff(self.head, append=len(self.rows)))

@@ -79,8 +79,8 @@ def fit_positive_unlabelled(toxic: list[np.ndarray], other: list[np.ndarray], pr
     at = np.searchsorted(keys, rest).clip(0, max(0, len(keys) - 1))
     base = np.bincount(at[keys[at] == rest], minlength=len(keys)) if len(keys) else np.zeros(0)
     share, base = seen / len(toxic), (base + 0.5) / (len(other) + 1)
-    # A feature must be more frequent than chance would make one of so many.
-    gain = np.maximum(0, seen * np.log(share / base) - np.log(distinct))
+    # With so many features, chance alone makes some of them look frequent.
+    gain = np.maximum(0, seen * np.log(share / base) - np.log(distinct) / 2)
     best = np.sort(np.argsort(-gain, kind="stable")[:min(most_features, int((gain > 0).sum()))])
     keys = keys[best]
     if not len(keys):

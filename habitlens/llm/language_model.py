@@ -49,7 +49,8 @@ def interpolation_weights(seen: np.ndarray, rounds: int = 60) -> np.ndarray:
     """The bigram's weight per bucket, from ``seen[bucket, ratio]``.
 
     A token's part in expectation-maximisation depends only on the ratio of its two
-    estimates, so counts by quantised ratio are all that the iterations need.
+    estimates, so counts by quantised ratio are all that the iterations need. A bucket
+    without tokens takes the weight of the one below it.
     """
     ratio = np.concatenate([[0.0], 2.0 ** ((np.arange(1, _RATIOS) - 48) / 4)])
     weight = np.full(len(seen), 0.5)
@@ -57,6 +58,9 @@ def interpolation_weights(seen: np.ndarray, rounds: int = 60) -> np.ndarray:
         mine = weight[:, None] * ratio
         weight = (seen * mine / (mine + 1 - weight[:, None])).sum(1) / np.maximum(1, seen.sum(1))
         weight = weight.clip(0, 1 - 1e-6)
+    for bucket in range(1, len(seen)):
+        if not seen[bucket].any():
+            weight[bucket] = weight[bucket - 1]
     return weight
 
 

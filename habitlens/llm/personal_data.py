@@ -26,7 +26,7 @@ _PREFIX = r"^(AKIA|ASIA|ghp_|xox[bp]-|sk-)"
 _FEATURES = {
     "length": "length(c.value)", "digits": "length(regexp_replace(c.value, '[^0-9]', '')) / length(c.value)",
     "upper": "length(regexp_replace(c.value, '[^A-Z]', '')) / length(c.value)", "lower": "length(regexp_replace(c.value, '[^a-z]', '')) / length(c.value)",
-    "digit_runs": "size(split(c.value, '[0-9]+')) - 1", "quoted": "int(right(c.before, 1) IN ('\"', '=', ':'))"}
+    "digit_runs": "size(split(c.value, '[0-9]+')) - 1", "after_word": "int(c.before RLIKE '[A-Za-z0-9][^A-Za-z0-9]*$')"}
 
 
 def _matches(text: Column, pattern: str, needs: Column) -> Column:

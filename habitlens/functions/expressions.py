@@ -134,16 +134,20 @@ def json_field(col: Column | str, key: str) -> Column:
     NULL when the text is NULL, is not a complete JSON object, lacks the key or
     holds JSON null there. Escaped and raw characters decode alike.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    schema = T.StructType([T.StructField(key, T.StringType())])
-    return F.from_json(c, schema, {"mode": "PERMISSIVE"}).getField(key)
+    return json_fields(col, [key]).getField(key)
 
 
 def json_fields(col: Column | str, keys: list[str]) -> Column:
-    """Struct of several top-level text fields parsed in one pass."""
+    """Struct of several top-level text fields parsed in one pass; NULL unless the text is one JSON object.
+
+    The text is read as the only element of an array, so that anything after the object
+    makes it invalid, as single quotes and NaN do.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    return F.from_json(c, schema, {"mode": "PERMISSIVE"})
+    schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in keys]))
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), schema,
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def provider_of(raw: Column | str) -> Column:

@@ -378,9 +378,9 @@ def stickiness_series(logs: DataFrame, as_of, points: int = 8, step: int = 7,
                       window: int = 30) -> DataFrame:
     """Stickiness at yesterday and ``points - 1`` earlier anchors ``step`` days apart.
 
-    Each log row is mapped arithmetically to the (at most ``ceil(window/step)``)
-    anchors whose trailing window holds its date, so the log is scanned once and
-    no join against the anchors is needed.
+    The log is reduced to one row per user and date first. Each of those is mapped
+    arithmetically to the (at most ``ceil(window/step)``) anchors whose trailing window
+    holds its date, so the log is scanned once and no join against the anchors is needed.
     """
     spark = logs.sparkSession
     end = utc_today(as_of) - _dt.timedelta(days=1)
@@ -389,7 +389,8 @@ def stickiness_series(logs: DataFrame, as_of, points: int = 8, step: int = 7,
     back = F.datediff(F.lit(end), F.col("activity_date"))
     k_lo = F.greatest(F.lit(0), F.ceil((back - F.lit(window - 1)) / F.lit(step)).cast("int"))
     k_hi = F.least(F.lit(points - 1), F.floor(back / F.lit(step)).cast("int"))
-    hits = (rows.select("user_id", "activity_date", k_lo.alias("k_lo"), k_hi.alias("k_hi"))
+    hits = (rows.select("user_id", "activity_date").distinct()
+            .select("user_id", "activity_date", k_lo.alias("k_lo"), k_hi.alias("k_hi"))
             .where(F.col("k_lo") <= F.col("k_hi"))
             .select("user_id", "activity_date",
                     F.explode(F.sequence("k_lo", "k_hi")).alias("k")))

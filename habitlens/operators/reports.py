@@ -27,7 +27,7 @@ def kpi_cards(users: DataFrame, logs: DataFrame, subs: DataFrame, ios_pages: Dat
     """The seven headline cards as ``(ord, metric, value)`` rows."""
     daily = P.daily_activity(logs, as_of)
     lt = P.log_user_totals(logs, as_of)
-    series = daily.agg(F.max_by("dau", "day").alias("dau"), F.count(F.lit(1)).alias("days"))
+    series = daily.agg(F.struct(F.max_by("dau", "day").alias("dau"), F.count(F.lit(1)).alias("days")).alias("s")).scalar()
     ios = (S.read_ios_reviews(ios_pages, max_pages).where(F.col("rating").between(1, 5))
            .agg(ratio(F.sum("rating"), F.count(F.lit(1)), 2).alias("rating")))
     prev_dau = P.previous_kpi(snapshot, "dauLatest", "bigint")
@@ -35,11 +35,11 @@ def kpi_cards(users: DataFrame, logs: DataFrame, subs: DataFrame, ios_pages: Dat
     wide = lt.select(
         users.agg(F.count(F.lit(1))).scalar().alias("app_opens"),
         "ever_active", "mau30",
-        F.coalesce(series.select("dau").scalar(), prev_dau.scalar()).alias("dau_latest"),
+        F.coalesce(series.getField("dau"), prev_dau.scalar()).alias("dau_latest"),
         F.coalesce(ios.scalar(), prev_rating.scalar()).alias("ios_rating"),
         (subs.agg(F.count_if(F.col("status").isNotNull()
                                       & (F.col("status") != F.lit("free"))))).scalar().alias("paying"),
-        series.select("days").scalar().alias("days_tracked"))
+        series.getField("days").alias("days_tracked"))
     cards = [("app_opens", F.col("app_opens")),
              ("activation_pct", P.pct("ever_active", "app_opens", 1)),
              ("mau30", F.col("mau30")), ("dau_latest", F.col("dau_latest")),

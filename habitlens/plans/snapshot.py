@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -240,7 +239,9 @@ def github_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 
 def _store_part(t: Tables, store: str, carried: DataFrame) -> Column | None:
-    """JSON object of one store's part, or None when its pages are missing or empty."""
+    """JSON object of one store's part, or None when its pages are missing, empty or not offered."""
+    if not t.offers(f"{store}_review_pages"):
+        return None
     try:
         pages = t.ios_review_pages if store == "ios" else t.play_review_pages
         if pages.isEmpty():
@@ -359,7 +360,9 @@ def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections,
     sealed, so no payload is written in clear.
     """
     wanted = [n for n in sections
-              if available is None or set(SECTION_SOURCES[n]) <= set(available)]
+              if available is None or (any if n == "stores" else all)(s in available for s in SECTION_SOURCES[n])]
+    t = Tables(spark, t.location, available)
+
     def build(name: str) -> str | None:
         try:
             rows = BUILDERS[name](t, prev, as_of).select(F.lit(name).alias("section"), "payload")
@@ -475,14 +478,9 @@ def publish_snapshot(spark: SparkSession, location: str, key: bytes | None = Non
     return spark.read.parquet(f"{work}/snapshot")
 
 
-def seal_rows(spark: SparkSession, location: str, key: bytes | None = None,
+def seal_rows(spark: SparkSession, location: str, key: bytes,
               table: str = "streaks", keep=("user_id",)) -> DataFrame:
-    """Seal every row of a stored table under ``key``, keeping ``keep`` in clear.
-
-    Without a key a fresh random one is drawn for this run only; pass the key you
-    will later open the rows with.
-    """
-    key = key if key is not None else os.urandom(32)
+    """Seal every row of a stored table under ``key``, keeping ``keep`` in clear."""
     return seal(Tables(spark, location).get(table), key, keep=keep)
 
 

@@ -182,9 +182,13 @@ def read_activity_logs(spark: SparkSession, location: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the stored tables under one location."""
+    """Lazy access to the stored tables under one location.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``available`` names the tables that may be used; None allows all.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, available=None):
+        self.available = None if available is None else set(available)
         self.spark = spark
         self.location = location
         self._cache: dict[str, DataFrame] = {}
@@ -196,5 +200,8 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.location, name)
         return self._cache[name]
 
+    def offers(self, name: str) -> bool:
+        return self.available is None or name in self.available
+
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)

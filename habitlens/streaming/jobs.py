@@ -193,7 +193,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, out: str) -> None:
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         days = sorted(r["day"] for r in part.select("day").distinct().collect())
-        (part.repartition("month").sortWithinPartitions("day").write.mode("overwrite")
+        (part.hint("rebalance", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch")
          .parquet(f"{out}/parts"))
     finally:

@@ -43,7 +43,7 @@ class RunIndex:
         used = np.zeros(257, np.uint64)
         used[1:] = np.cumsum(np.bincount(items, minlength=256) > 0)
         bits = int(used[-1]).bit_length()
-        depth = min(63 // max(1, bits), window - 1)
+        depth = max(1, min((63 - n.bit_length()) // max(1, bits), window - 1))  # the keys fit the fast order
         for j in range(depth):
             key = (key << np.uint64(bits)) | np.where(left > j, used[self.text[j:j + n]], np.uint64(0))
         rank, same = _ranks(key), None
@@ -77,10 +77,12 @@ class RunIndex:
 
     def _common(self, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
         """How many symbols the texts from ``a`` and ``b`` on share, ``most`` at most."""
-        span = np.arange(self.window)
+        out, some, span = np.zeros(len(a), np.int64), np.flatnonzero(most), np.arange(self.window)
+        a, b, most = a[some], b[some], most[some]
         x, y = self.text[a[:, None] + span], self.text[b[:, None] + span]
         differ = (x != y) | (x == 0)
-        return np.minimum(np.where(differ.any(1), differ.argmax(1), self.window), most)
+        out[some] = np.minimum(np.where(differ.any(1), differ.argmax(1), self.window), most)
+        return out
 
     def stream(self, items: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Matching statistics: for each place of each pattern, how much of the pattern from there on

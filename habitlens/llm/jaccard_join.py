@@ -23,7 +23,7 @@ from habitlens.llm import blocks as B
 from habitlens.llm.text import LOWER, Hasher, find_words, gram_starts, grams, mix
 
 
-_TASK_POINTS, _TASK_SHINGLES = 256, 1_000_000
+_TASK_POINTS, _TASK_SHINGLES = 8192, 3_000_000
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +126,11 @@ def _region_links(table: pa.Table, percent: int) -> pa.Table:
         far = 1 - both / union
         if (live & ~linked).any():
             live &= ~linked | (far >= far[live & ~linked].min() - (1 - percent / 100) - 1e-9)
+        kept = live[of]
+        if 2 * kept.sum() < len(of):
+            keys, linked, size, flat = keys[live], linked[live], size[live], flat[kept]
+            live = np.ones(len(keys), bool)
+            at, of = np.concatenate([[0], np.cumsum(size)]), np.repeat(np.arange(len(keys)), size)
     a, b = zip(*out) if out else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from habitlens.operators import feeds as FD
 from habitlens.operators import product as P
 from habitlens.operators import reports as R
-from habitlens.sources.snapshot import open_snapshot
+from habitlens.sources.snapshot import latest_run, open_run, open_snapshot
 from habitlens.sources.tables import Tables, table_path
 
 TUPLES = "array<array<string>>"
@@ -190,13 +190,19 @@ def reports(snapshot: DataFrame) -> DataFrame:
     return out
 
 
-def dashboard_report(spark: SparkSession, location: str, key: bytes | None = None) -> DataFrame:
-    """Open the published snapshot at ``location`` and build every dashboard table.
+def dashboard_report(spark: SparkSession, location: str, key: bytes | None = None,
+                     store: str | None = None) -> DataFrame:
+    """Open the published snapshot and build every dashboard table.
+
+    It is the newest one in ``store``, if that holds any, else the one at ``location``.
 
     With a key the sealed snapshot (``snapshot_sealed``) is unsealed, failing on any
     row that does not authenticate; without one the plain ``snapshot_sections`` is read.
     """
-    if key is not None:
+    run = latest_run(spark, store) if store else None
+    if run:
+        snapshot = open_run(spark, run, key)
+    elif key is not None:
         sealed = spark.read.parquet(table_path(location, "snapshot_sealed"))
         snapshot = open_snapshot(sealed.select("section", "iv", "ct"), key)
     else:

@@ -11,11 +11,14 @@ results into the previous snapshot:
 * the merged snapshot is written to a new folder, then the manifest of
   ``(section, refreshed_at, carried)`` is written last, so a reader that trusts
   the manifest never sees a half-written snapshot.
+
+With a ``store`` folder each run is kept there and the next one starts from it, so
+carried sections and the reach-out history live on from run to run. Without one every
+run starts from the snapshot exported at ``location``.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -25,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from habitlens.functions.expressions import iso_instant, to_instant, ts_lit
+from habitlens.functions.expressions import iso_instant, ts_lit
 from habitlens.functions.jsontext import (
     document, embed, json_array_agg, json_array_text, json_literal, json_object_text, json_tuple_text,
     merge_objects)
@@ -34,7 +37,8 @@ from habitlens.operators import product as P
 from habitlens.operators import reports as R
 from habitlens.session import run_dir
 from habitlens.sources import feeds as S
-from habitlens.sources.snapshot import empty_snapshot, open_snapshot, read_snapshot, write_snapshot
+from habitlens.sources.snapshot import (
+    empty_snapshot, latest_run, next_run, open_run, open_snapshot, read_snapshot, write_snapshot)
 from habitlens.sources.snapshot import seal_rows as seal
 from habitlens.sources.snapshot import unseal_rows as unseal
 from habitlens.sources.tables import CATALOG, Tables, table_path
@@ -71,32 +75,17 @@ def _shared(t: Tables, name: str = "user_activity") -> DataFrame | None:
     return getattr(t, "shared", {}).get(name)
 
 
-# Sections that read a shared log summary: the set of active users, the 90-day
-# daily series, or the recent slice of the log. Each summary is written once per run.
+# Sections that read a shared log summary: the set of active users or the 90-day
+# daily series. Each summary is written once per run.
 USES_USER_ACTIVITY = {"kpis", "activationByType", "cohort"}
 USES_DAILY = {"kpis", "dau"}
-RECENT_SECTIONS = {"dau", "outcomes", "stickiness", "engagement", "retention"}
-
-
-def recent_logs(logs: DataFrame, as_of) -> DataFrame:
-    """The log rows any windowed section can use: written in the last 90 days, or
-    dated on or after the start of the earliest activity window (retention
-    cohorts, the eight stickiness anchors, the category window)."""
-    today = to_instant(as_of).date()
-    earliest = min(today - _dt.timedelta(days=1 + 7 * 7 + 29),
-                   P.week_monday(today) - _dt.timedelta(weeks=10) + _dt.timedelta(days=1),
-                   today - _dt.timedelta(days=30))
-    return logs.where((F.col("created_at") >= ts_lit(to_instant(as_of) - _dt.timedelta(days=90)))
-                      | (F.col("activity_date") >= F.lit(earliest)))
 
 
 def share_log_summaries(t: Tables, as_of, work: str, sections) -> None:
     """Write shared log summaries once and attach them to ``t``.
 
-    * ``recent_logs`` - the recent slice of the log that every windowed section
-      reads instead of the whole log (one full scan instead of one per section);
     * ``user_activity`` - per-user 24-hour count and latest check-in;
-    * ``daily`` - the 90-day daily series, from the recent slice.
+    * ``daily`` - the 90-day daily series.
 
     If the log cannot be read a summary is skipped; each section then fails or
     succeeds on its own, as without it.
@@ -115,24 +104,14 @@ def share_log_summaries(t: Tables, as_of, work: str, sections) -> None:
             return
         t.shared[name] = t.spark.read.parquet(path)
 
-    def recent_then_daily() -> None:
-        write("recent_logs", RECENT_SECTIONS | USES_DAILY, lambda: recent_logs(t.activity_logs, as_of))
-        write("daily", USES_DAILY, lambda: P.daily_activity(_logs(t), as_of))
-
     with ThreadPoolExecutor(max_workers=2) as pool:
-        jobs = [pool.submit(recent_then_daily),
+        jobs = [pool.submit(write, "daily", USES_DAILY, lambda: P.daily_activity(t.activity_logs, as_of)),
                 pool.submit(write, "user_activity", USES_USER_ACTIVITY,
                             lambda: P.user_activity(t.activity_logs, as_of))]
         for j in jobs:
             j.result()
 
 
-def _logs(t: Tables) -> DataFrame:
-    """The log slice windowed sections read: the shared recent slice when written."""
-    recent = _shared(t, "recent_logs")
-    return t.activity_logs if recent is None else recent
-
-
 def _one(spark: SparkSession, payload: Column) -> DataFrame:
     return spark.range(1).select(payload.alias("payload"))
 
@@ -157,12 +136,12 @@ def signups_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 def dau_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
     d = _shared(t, "daily")
-    d = P.daily_activity(_logs(t), as_of) if d is None else d
+    d = P.daily_activity(t.activity_logs, as_of) if d is None else d
     return _one(t.spark, json_array_text(d, ["day"], json_tuple_text(_day("day"), "dau", "checkins")))
 
 
 def outcomes_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    o = P.outcome_counts(_logs(t), as_of)
+    o = P.outcome_counts(t.activity_logs, as_of)
     return _one(t.spark, json_array_text(o, ["rank"], json_tuple_text("label", "n")))
 
 
@@ -177,7 +156,7 @@ def cohort_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 
 def retention_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    r = P.cohort_retention(t.users, _logs(t), as_of)
+    r = P.cohort_retention(t.users, t.activity_logs, as_of)
     item = F.to_json(F.struct(_day("cohort_week").alias("cohortWeek"), "size", "d1", "d7", "d30"),
                      {"ignoreNullFields": "false"})
     return _one(t.spark, json_array_text(r, ["cohort_week"], item))
@@ -204,7 +183,7 @@ def streaks_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 def stickiness_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
     """Yesterday's stickiness and the weekly series, from one pass over the log:
     the latest point of the series is yesterday's figure."""
-    series = P.stickiness_series(_logs(t), as_of)
+    series = P.stickiness_series(t.activity_logs, as_of)
     agg = series.agg(F.max_by(F.struct("dau_mau", "dau", "mau"), "week_end").alias("top"),
                      json_array_agg(["week_end"], json_tuple_text(_day("week_end"), "dau_mau"))
                      .alias("pts"))
@@ -213,7 +192,7 @@ def stickiness_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
 
 
 def engagement_payload(t: Tables, prev: DataFrame, as_of) -> DataFrame:
-    q = P.category_quality(_logs(t), as_of)
+    q = P.category_quality(t.activity_logs, as_of)
     rows = json_array_text(q, ["ord"], json_tuple_text("category", "total", "on_time_pct",
                                                       "late_pct", "missed_pct"))
     return _one(t.spark, document(byPrayer=embed(rows)))
@@ -374,7 +353,7 @@ def refresh_sections(spark: SparkSession, t: Tables, prev: DataFrame, sections,
             log.warning("section %s not refreshed: %s", name, str(exc).splitlines()[0][:200])
             return None
 
-    shared_by = USES_USER_ACTIVITY | USES_DAILY | RECENT_SECTIONS
+    shared_by = USES_USER_ACTIVITY | USES_DAILY
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(wanted) or 1))) as pool:
         # Sections that need no log summary start at once; the others are
         # submitted after the summaries are written.
@@ -411,8 +390,13 @@ def publish(spark: SparkSession, merged: DataFrame, refreshed, work: str,
     return spark.read.parquet(f"{work}/manifest")
 
 
-def previous_snapshot(spark: SparkSession, location: str, key: bytes | None = None) -> DataFrame:
-    """The previous snapshot stored at ``location`` (sealed copy when keyed)."""
+def previous_snapshot(spark: SparkSession, location: str, key: bytes | None = None,
+                      store: str | None = None) -> DataFrame:
+    """The snapshot that the newest run left in ``store``; without a store or a run in it,
+    the one stored at ``location`` (sealed copy when keyed)."""
+    run = latest_run(spark, store) if store else None
+    if run:
+        return open_run(spark, run, key)
     if location.startswith(CATALOG):
         if key is not None and spark.catalog.tableExists(_catalog_name(location, "snapshot_sealed")):
             sealed = spark.table(_catalog_name(location, "snapshot_sealed"))
@@ -429,51 +413,55 @@ def _catalog_name(location: str, name: str) -> str:
     return f"{database}.{name}" if database else name
 
 
-def refresh_product_metrics(spark: SparkSession, location: str, as_of=AS_OF,
-                            work: str | None = None) -> DataFrame:
+def _refresh(spark: SparkSession, location: str, job: str, sections, as_of, key: bytes | None,
+             available, work: str | None, store: str | None) -> DataFrame:
+    work = work or (next_run(spark, store) if store else run_dir(spark, job))
+    prev = previous_snapshot(spark, location, key, store)
+    if key is None:
+        prev.write.mode("overwrite").parquet(f"{work}/previous")
+        prev = spark.read.parquet(f"{work}/previous")
+    else:
+        prev = prev.persist(StorageLevel.MEMORY_ONLY)
+    try:
+        fresh, done = refresh_sections(spark, Tables(spark, location), prev, sections, as_of, work, available, key=key)
+        return publish(spark, merge_snapshot(prev, fresh, done, as_of), done, work, key)
+    finally:
+        if key is not None:
+            prev.unpersist()
+
+
+def refresh_product_metrics(spark: SparkSession, location: str, as_of=AS_OF, work: str | None = None,
+                            key: bytes | None = None, store: str | None = None) -> DataFrame:
     """Recompute the database-backed sections and merge them into the previous snapshot."""
-    work = work or run_dir(spark, "refresh_product_metrics")
-    t = Tables(spark, location)
-    prev = previous_snapshot(spark, location)
-    fresh, done = refresh_sections(spark, t, prev, PRODUCT_SECTIONS, as_of, work)
-    return publish(spark, merge_snapshot(prev, fresh, done, as_of), done, work)
+    return _refresh(spark, location, "refresh_product_metrics", PRODUCT_SECTIONS, as_of, key, None, work, store)
 
 
-def refresh_feed_sections(spark: SparkSession, location: str, as_of=AS_OF,
-                          work: str | None = None) -> DataFrame:
+def refresh_feed_sections(spark: SparkSession, location: str, as_of=AS_OF, work: str | None = None,
+                          key: bytes | None = None, store: str | None = None) -> DataFrame:
     """Recompute the github, stores, reachoutHistory and vitals sections from landed pages."""
-    work = work or run_dir(spark, "refresh_feed_sections")
-    t = Tables(spark, location)
-    prev = previous_snapshot(spark, location)
-    fresh, done = refresh_sections(spark, t, prev, FEED_SECTIONS, as_of, work)
-    return publish(spark, merge_snapshot(prev, fresh, done, as_of), done, work)
+    return _refresh(spark, location, "refresh_feed_sections", FEED_SECTIONS, as_of, key, None, work, store)
 
 
 def scheduled_refresh(spark: SparkSession, location: str, as_of=AS_OF, key: bytes | None = None,
-                      available=None, work: str | None = None) -> DataFrame:
+                      available=None, work: str | None = None, store: str | None = None) -> DataFrame:
     """One whole refresh: previous snapshot, every section, merge, publish, manifest.
 
-    ``work`` is the new folder the run writes (a fresh one under the shared folder
-    by default): ``fresh/<section>``, the published ``snapshot`` (sealed with
-    ``key``; without one also ``snapshot_plain``) and, last, ``manifest``.
+    ``work`` is the new folder the run writes: ``fresh/<section>``, the published
+    ``snapshot`` (sealed with ``key``; without one also ``snapshot_plain``) and, last,
+    ``manifest``. By default it is a new run in ``store``, or, without a store, a new
+    folder under the shared folder.
     """
-    work = work or run_dir(spark, "scheduled_refresh")
-    t = Tables(spark, location)
-    prev = previous_snapshot(spark, location, key)
-    if key is None:
-        prev.write.mode("overwrite").parquet(f"{work}/previous")
-        prev = spark.read.parquet(f"{work}/previous")
-    else:
-        prev = prev.persist(StorageLevel.MEMORY_ONLY)
-    fresh, done = refresh_sections(spark, t, prev, PRODUCT_SECTIONS + FEED_SECTIONS, as_of, work,
-                                   available, key=key)
-    return publish(spark, merge_snapshot(prev, fresh, done, as_of), done, work, key)
+    return _refresh(spark, location, "scheduled_refresh", PRODUCT_SECTIONS + FEED_SECTIONS, as_of, key,
+                    available, work, store)
 
 
 def publish_snapshot(spark: SparkSession, location: str, key: bytes | None = None,
-                     work: str | None = None) -> DataFrame:
-    """Publish the stored snapshot sections (sealed with ``key``, else plain JSON)."""
-    work = work or run_dir(spark, "publish_snapshot")
+                     work: str | None = None, store: str | None = None) -> DataFrame:
+    """Publish the stored snapshot sections (sealed with ``key``, else plain JSON).
+
+    In a ``store`` they replace the snapshot that readers see.
+    """
+    work = work or (next_run(spark, store) if store else run_dir(spark, "publish_snapshot"))
     write_snapshot(Tables(spark, location).snapshot_sections, f"{work}/snapshot", key)
     return spark.read.parquet(f"{work}/snapshot")
 
@@ -484,8 +472,9 @@ def seal_rows(spark: SparkSession, location: str, key: bytes,
     return seal(Tables(spark, location).get(table), key, keep=keep)
 
 
-def read_previous_snapshot(spark: SparkSession, location: str, key: bytes | None = None) -> DataFrame:
-    return previous_snapshot(spark, location, key)
+def read_previous_snapshot(spark: SparkSession, location: str, key: bytes | None = None,
+                           store: str | None = None) -> DataFrame:
+    return previous_snapshot(spark, location, key, store)
 
 
 def merge_daily_max(spark: SparkSession, location: str) -> DataFrame:

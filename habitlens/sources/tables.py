@@ -1,7 +1,7 @@
 """Readers for the product tables and landed feed pages, each with a fixed schema.
 
 A table is stored as Parquet at ``{location}/{name}.parquet``. Reading checks the
-stored schema against the expected one first (a footer read, no data scanned) and
+stored schema of every part file against the expected one first (footers only) and
 fails on a missing column or a column of another type, so a broken export never
 turns into silent NULLs. Only the expected columns are selected, which lets
 Catalyst prune everything else at the scan.
@@ -9,8 +9,14 @@ Catalyst prune everything else at the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 
 class SchemaMismatch(ValueError):
@@ -125,6 +131,47 @@ def check_schema(actual: T.StructType, expected: T.StructType, name: str = "tabl
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def _footer_problem(path: str, expected: T.StructType, name: str) -> str | None:
+    """What is wrong with one part file's columns. Those named in its path are partition columns."""
+    files, at = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    have = pq.read_schema(at, filesystem=files)
+    wanted = T.StructType([f for f in expected.fields if f"/{f.name}=" not in path])
+    try:
+        check_schema(T.StructType([T.StructField(f.name, from_arrow_type(have.field(f.name).type))
+                                   for f in wanted.fields if f.name in have.names]), wanted, name)
+    except SchemaMismatch as exc:
+        return f"{exc} in {path}"
+
+
+def check_part_files(raw: DataFrame, expected: T.StructType, name: str) -> None:
+    """Raise :class:`SchemaMismatch` if any part file lacks a column or stores another type.
+
+    Spark takes a table's schema from one part file and fills what others lack with NULLs.
+    The tasks of a small job read the footers of all of them, no data.
+    """
+    files = raw.inputFiles()
+    if len(files) < 2:
+        return
+    spark = raw.sparkSession
+    try:
+        FileSystem.from_uri(files[0].replace("s3a://", "s3://", 1))
+    except pa.ArrowException:  # storage that only Spark can open
+        for path in files:
+            own = [f for f in expected.fields if f"/{f.name}=" not in path]
+            check_schema(spark.read.parquet(path).schema, T.StructType(own), f"{name} in {path}")
+        return
+
+    def problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_footer_problem(path, expected, name) for path in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_pydict({"problem": pa.array([x for x in found if x], pa.string())})
+
+    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(-(-len(files) // 100))
+    wrong = paths.mapInArrow(problems, "problem string").take(1)
+    if wrong:
+        raise SchemaMismatch(wrong[0].problem)
+
+
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
@@ -147,6 +194,7 @@ def read_table(spark: SparkSession, location: str, name: str,
     else:
         raw = spark.read.parquet(table_path(location, name))
     check_schema(raw.schema, expected, name)
+    check_part_files(raw, expected, name)
     return raw.select(*[raw[f.name] for f in expected.fields])
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from habitlens.functions.expressions import utc_day
 from habitlens.operators import feeds as FD
 from habitlens.sources import feeds as S
-from habitlens.sources.tables import SCHEMAS, check_schema, table_path
+from habitlens.sources.tables import SCHEMAS, check_part_files, check_schema, table_path
 
 DAILY_SCHEMA = "day date, dau bigint, checkins bigint"
 DAY_COUNTS_SCHEMA = "day string, n bigint"
@@ -84,7 +84,9 @@ def stream_table(spark: SparkSession, location: str, name: str,
     """
     schema = SCHEMAS[name]
     path = table_path(location, name)
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, schema, name)
+    check_part_files(stored, schema, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

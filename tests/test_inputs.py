@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from habitlens.functions.expressions import provider_of
 from habitlens.plans import snapshot
 from habitlens.sources import snapshot as SS
-from habitlens.sources.tables import STREAKS
+from habitlens.sources.tables import STREAKS, SchemaMismatch, read_table
+from habitlens.streaming.jobs import stream_table
 from tests.conftest import data_dir
 
 KEY = bytes(range(1, 33))  # made up for the tests
@@ -37,3 +38,22 @@ def test_one_store_is_refreshed_alone(spark, tmp_path):
     snapshot.scheduled_refresh(spark, location, available=["ios_review_pages"], work=work)
     after = {r.section: json.loads(r.payload) for r in spark.read.parquet(f"{work}/snapshot_plain").collect()}
     assert after["stores"]["play"] == before["stores"]["play"] and after["stores"]["ios"] != before["stores"].get("ios")
+
+
+@pytest.mark.parametrize("spoil", [lambda df: df.drop("longest_streak"), lambda df: df.withColumn("longest_streak", F.col("longest_streak").cast("string"))])
+def test_one_part_file_with_other_columns_fails_the_read(spark, tmp_path, spoil):
+    streaks = read_table(spark, data_dir("sf0.001"), "streaks")
+    path = f"{tmp_path}/streaks.parquet"
+    for _ in range(3):
+        streaks.coalesce(1).write.mode("append").parquet(path)
+    assert read_table(spark, str(tmp_path), "streaks").count() == 3 * streaks.count()
+    spoil(streaks).coalesce(1).write.mode("append").parquet(path)
+    for read in (read_table, stream_table):
+        with pytest.raises(SchemaMismatch, match="longest_streak"):
+            read(spark, str(tmp_path), "streaks")
+
+
+def test_partition_columns_need_not_be_in_the_files(spark, tmp_path):
+    logs = read_table(spark, data_dir("sf0.001"), "activity_logs").where("activity_date >= '2026-06-01'")
+    logs.write.partitionBy("activity_date").parquet(f"{tmp_path}/activity_logs.parquet")
+    assert read_table(spark, str(tmp_path), "activity_logs").exceptAll(logs).count() == 0

@@ -170,7 +170,7 @@ def test_shared_log_summaries_change_no_section(spark):
     shared = Tables(spark, loc)
     snapshot.share_log_summaries(shared, snapshot.AS_OF, tempfile.mkdtemp(prefix="habitlens-sh-"),
                                  snapshot.PRODUCT_SECTIONS)
-    assert set(shared.shared) == {"recent_logs", "user_activity", "daily"}
+    assert set(shared.shared) == {"user_activity", "daily"}
     for name in snapshot.PRODUCT_SECTIONS:
         a = snapshot.BUILDERS[name](plain, prev, snapshot.AS_OF).first().payload
         b = snapshot.BUILDERS[name](shared, prev, snapshot.AS_OF).first().payload
@@ -210,3 +210,27 @@ def test_previous_snapshot_prefers_the_sealed_copy(spark):
     assert snapshot.previous_snapshot(spark, loc).count() == plain.count()
     cold = location_with([t for t in TABLES if t != "snapshot_sections"])
     assert snapshot.previous_snapshot(spark, cold, KEY).count() == 0
+
+
+@pytest.mark.parametrize("key", [None, KEY])
+def test_each_refresh_starts_from_the_one_before(spark, key):
+    store = os.path.join(tempfile.mkdtemp(prefix="habitlens-store-"), "store")
+    first, second = "2026-06-09 12:00:00", "2026-06-10 12:00:00"
+    m = _manifest(snapshot.refresh_feed_sections(spark, location_with(TABLES), first, key=key, store=store)) if key is None else \
+        _manifest(snapshot.scheduled_refresh(spark, location_with(set(TABLES) - {"snapshot_sections"}), first, key, store=store))
+    assert m["github"] is False
+    before = {r.section: r for r in snapshot.previous_snapshot(spark, "/nowhere", key, store).collect()}
+    later = location_with(set(TABLES) - {"commit_pages", "snapshot_sections"})
+    m = _manifest(snapshot.refresh_feed_sections(spark, later, second, key=key, store=store))
+    assert m["github"] is True and m["vitals"] is False
+    after = {r.section: r for r in snapshot.previous_snapshot(spark, "/nowhere", key, store).collect()}
+    assert after["github"] == before["github"] and after["vitals"].refreshed_at > before["vitals"].refreshed_at
+    # A run that broke off before its snapshot was complete is passed over.
+    os.makedirs(SS.next_run(spark, store) + "/snapshot")
+    rows = dashboard.dashboard_report(spark, "/nowhere", key, store).where("report = 'commit_calendar'")
+    assert sum(json.loads(r.row)["n"] or 0 for r in rows.collect()) > 0
+    with pytest.raises(SS.SnapshotAuthError):
+        snapshot.previous_snapshot(spark, later, OTHER_KEY if key else KEY, store)
+    if key:
+        with pytest.raises(SS.SnapshotAuthError):
+            snapshot.previous_snapshot(spark, later, None, store)

@@ -72,7 +72,8 @@ def remove_repeats(docs: DataFrame, folder: str, window: int = 13) -> DataFrame:
 
     def items(block: B.Block) -> tuple[np.ndarray, np.ndarray]:
         words = find_words(block.data, block.ends)
-        return Hasher(block.data)(words.start, words.end), words.first
+        # 48 bits tell words apart well enough for runs of them, and take a quarter less to send.
+        return Hasher(block.data)(words.start, words.end) >> np.uint64(16), words.first
 
     owned, covered = first_owners(B.write_blocks(docs, folder), items, window, min(4, window), partial(_owners, window=window), folder)
 

@@ -85,6 +85,19 @@ def _grouped(keys: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, np.flatnonzero(new)
 
 
+def _brief(row: np.ndarray) -> list[np.ndarray]:
+    """Items for sending. Words, unlike bytes, are long and recur: each distinct one is sent once, with numbers in their place."""
+    if row.dtype == np.uint8:
+        return [row]
+    distinct, which = np.unique(row, return_inverse=True)
+    return [np.diff(distinct, prepend=np.uint64(0)), which.astype(np.uint32)]
+
+
+def _full(sent: list[np.ndarray]) -> np.ndarray:
+    """The items that ``_brief`` was given."""
+    return sent[0] if len(sent) == 1 else np.cumsum(sent[0], dtype=np.uint64)[sent[1]]
+
+
 def first_owners(stored: DataFrame, items: Callable[[B.Block], tuple[np.ndarray, np.ndarray]], width: int, short: int,
                  owners: Callable[[Pieces], np.ndarray], folder: str) -> tuple[DataFrame, Callable[[B.Block], np.ndarray]]:
     """Blocks with answers, and a function that marks a block's covered items.
@@ -130,11 +143,12 @@ def first_owners(stored: DataFrame, items: Callable[[B.Block], tuple[np.ndarray,
         for b in range(buckets):
             own = slice(edge[b], edge[b + 1])
             if edge[b + 1] > edge[b]:
-                yield b, B.pack(length[own].astype(np.uint16), least[own], most[own], row[ranges(one.start[own], length[own])])
+                yield b, B.pack(length[own].astype(np.uint16), least[own], most[own], *_brief(row[ranges(one.start[own], length[own])]))
 
     def answer(sent: list[bytes]) -> list[bytes]:
         parts = [B.unpack(x) for x in sent]
-        length, least, most, row = (np.concatenate(x) for x in zip(*parts))
+        length, least, most = (np.concatenate(x) for x in zip(*(p[:3] for p in parts)))
+        row = np.concatenate([_full(p[3:]) for p in parts])
         length = length.astype(np.int64)
         start = np.cumsum(length) - length
         order, at = _grouped(Hasher(row)(start, start + length))

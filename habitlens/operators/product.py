@@ -250,14 +250,12 @@ def subscription_conversion(users: DataFrame, subs: DataFrame, since="2026-02-01
 
 # --------------------------------------------------------------------------- retention
 
-def cohort_retention(users: DataFrame, logs: DataFrame, as_of, weeks: int | None = 10,
-                     windows=None, statuses=None) -> DataFrame:
-    """D1/D7/D30 retention of weekly sign-up cohorts.
+def user_retention(users: DataFrame, logs: DataFrame, as_of, weeks: int | None = 10,
+                   windows=None, statuses=None) -> DataFrame:
+    """Each user of the weekly cohorts with the sign-up day and whether each window was reached.
 
-    ``weeks`` complete Monday weeks before the week of ``as_of`` (all earlier weeks
-    when ``None``). A cohort's D7 and D30 stay NULL until its latest sign-up is old
-    enough. Logs are filtered and reduced to distinct (user, date) pairs before the
-    join, so a heavy account contributes at most one row per date.
+    Logs are filtered and reduced to distinct (user, date) pairs before the join, so a
+    heavy account contributes at most one row per date.
     """
     windows = RETENTION_WINDOWS if windows is None else windows
     statuses = COMPLETED_STATUSES if statuses is None else statuses
@@ -284,18 +282,35 @@ def cohort_retention(users: DataFrame, logs: DataFrame, as_of, weeks: int | None
                      & F.col("activity_date").between(F.date_add("signup", first),
                                                       F.date_add("signup", last)), "left")
     off = F.datediff(F.col("activity_date"), F.col("signup"))
-    per_user = (j.groupBy("user_id", "signup")
-                .agg(*[F.bool_or(off.between(lo, hi)).alias(name)
-                       for name, (lo, hi, _) in windows.items()]))
-    g = (per_user.groupBy(monday_of("signup").alias("cohort_week"))
-         .agg(F.count(F.lit(1)).alias("size"), F.max("signup").alias("latest"),
-              *[F.count_if(F.col(name)).alias(f"{name}_n") for name in windows]))
-    age = F.datediff(F.lit(today), F.col("latest"))
-    out = [F.col("cohort_week"), F.col("size")]
-    for name, (_, _, gate) in windows.items():
+    return (j.groupBy("user_id", "signup")
+            .agg(*[F.bool_or(off.between(lo, hi)).alias(name)
+                   for name, (lo, hi, _) in windows.items()]))
+
+
+def retention_shares(groups: DataFrame, as_of, keys: list[str], windows=None) -> DataFrame:
+    """Retained users of each group in percent, NULL until ``latest`` (sign-up) is old enough."""
+    age = F.datediff(F.lit(utc_today(as_of)), F.col("latest"))
+    out = [*map(F.col, keys), F.col("size")]
+    for name, (_, _, gate) in (RETENTION_WINDOWS if windows is None else windows).items():
         v = pct(F.col(f"{name}_n"), F.col("size"), 1)
         out.append((v if gate is None else F.when(age >= gate, v)).alias(name))
-    return g.select(*out)
+    return groups.select(*out)
+
+
+def cohort_retention(users: DataFrame, logs: DataFrame, as_of, weeks: int | None = 10,
+                     windows=None, statuses=None) -> DataFrame:
+    """D1/D7/D30 retention of weekly sign-up cohorts.
+
+    ``weeks`` complete Monday weeks before the week of ``as_of`` (all earlier weeks
+    when ``None``). A cohort's D7 and D30 stay NULL until its latest sign-up is old
+    enough.
+    """
+    windows = RETENTION_WINDOWS if windows is None else windows
+    g = (user_retention(users, logs, as_of, weeks, windows, statuses)
+         .groupBy(monday_of("signup").alias("cohort_week"))
+         .agg(F.count(F.lit(1)).alias("size"), F.max("signup").alias("latest"),
+              *[F.count_if(F.col(name)).alias(f"{name}_n") for name in windows]))
+    return retention_shares(g, as_of, ["cohort_week"], windows)
 
 
 # --------------------------------------------------------------------------- distributions

@@ -92,6 +92,22 @@ def calendar_cells(daily: DataFrame, start=CALENDAR_START, end=CALENDAR_END) ->
                     F.when(mx > 0, n / mx).otherwise(F.lit(0.0)).cast("double").alias("intensity"))
 
 
+def series_calendars(daily: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    """Many daily series on the calendar of :func:`calendar_cells`, each scaled by its own maximum.
+
+    ``daily`` holds ``(series, day, n)`` with ``day`` as a date. A row with a NULL day only
+    names its series, so that one without counts gets its empty days too.
+    """
+    d0, d1 = to_date(start), to_date(end)
+    counts = daily.groupBy("series", "day").agg(F.sum("n").alias("n"))
+    top = counts.groupBy("series").agg(F.max(F.when(F.col("day").isNotNull(), F.col("n"))).alias("top"))
+    cells = top.select("series", "top", F.explode(F.sequence(F.lit(d0), F.lit(d1))).alias("day")).join(counts, ["series", "day"], "left")
+    week = F.datediff(sunday_on_or_before(F.col("day")), sunday_on_or_before(F.lit(d0))) / 7
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    return cells.select("series", "day", week.cast("int").alias("week"), (F.dayofweek("day") - 1).cast("int").alias("weekday"), n.alias("n"),
+                        F.when(F.col("top") > 0, n / F.col("top")).otherwise(F.lit(0.0)).alias("intensity"))
+
+
 def review_feed(recent: DataFrame, publish_author: bool = False) -> DataFrame:
     """Both stores' recent reviews in one display schema with a subtitle."""
     def blank(c: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from habitlens.operators import feeds as FD
 from habitlens.operators import product as P
@@ -96,6 +97,20 @@ def reach_calendar(spark: SparkSession, location: str) -> DataFrame:
     return R.calendar_cells(merged)
 
 
+def series_calendars(spark: SparkSession, location: str) -> DataFrame:
+    """Commits per repository, check-ins per category and reach-out edits, one calendar each."""
+    t = Tables(spark, location)
+    series = lambda kind, name: F.concat(F.lit(f"{kind}/"), F.col(name)).alias("series")
+    date = F.try_to_date(F.col("day"), "yyyy-MM-dd").alias("day")
+    commits = (S.read_commits(t.commit_pages).groupBy("repo", F.substring("author_date", 1, 10).alias("day"))
+               .agg(F.count("author_date").alias("n")).select(series("commits", "repo"), date, "n"))
+    repos = t.commit_pages.select("repo").distinct().select(series("commits", "repo"), F.lit(None).cast("date").alias("day"), F.lit(0).alias("n"))
+    checkins = t.activity_logs.groupBy("category", "activity_date").agg(F.count(F.lit(1)).alias("n")).select(
+        series("checkins", "category"), F.col("activity_date").alias("day"), "n")
+    reach = FD.merge_daily_max(S.read_day_counts(t.snapshot_sections), FD.activity_log_daily(S.read_sheet_rows(t.sheet_rows)))
+    return R.series_calendars(commits.unionAll(repos).unionAll(checkins).unionAll(reach.select(F.lit("reachout").alias("series"), date, "n")))
+
+
 def stacked_series(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, location)
     return R.stacked_series(P.signups_by_provider(t.users, t.auth_users, as_of))

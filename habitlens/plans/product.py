@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from habitlens.operators import lifecycle as L
 from habitlens.operators import product as P
+from habitlens.session import run_dir
 from habitlens.sources import parsed
-from habitlens.sources.tables import Tables, read_activity_logs as _read_logs
+from habitlens.sources.tables import ACTIVITY_LOGS, Tables, read_activity_logs as _read_logs
 
 # The reporting instant of the stored export; pass your own ``as_of`` for a live run.
 AS_OF = "2026-06-09 12:00:00"
@@ -151,3 +153,34 @@ def weekly_active_users(spark: SparkSession, location: str, start="2025-09-01",
 def subscription_conversion(spark: SparkSession, location: str, since="2026-02-01") -> DataFrame:
     t = Tables(spark, location)
     return P.subscription_conversion(t.users, t.subscriptions, since)
+
+
+def growth_accounting(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    return L.growth_accounting(Tables(spark, location).activity_logs, as_of)
+
+
+def category_retention(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    t = Tables(spark, location)
+    return L.category_retention(t.users, t.activity_logs, as_of)
+
+
+def conversion_lag(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return L.conversion_lag(t.users, t.subscription_periods)
+
+
+def streak_vs_activity(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return L.streak_vs_activity(t.streaks, t.activity_logs)
+
+
+def clean_activity_log(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Store every check-in once: under ``known=true`` in ``out``, or ``known=false`` if its user is unknown.
+
+    ``out`` must be a new folder. Returns the clean table, the part with known users.
+    """
+    t = Tables(spark, location)
+    out = out or run_dir(spark, "clean_activity_log")
+    L.split_known_users(t.activity_logs, t.users, t.auth_users).write.partitionBy("known").parquet(out)
+    stored = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in ACTIVITY_LOGS)}, known boolean").parquet(out)
+    return stored.where("known").drop("known")

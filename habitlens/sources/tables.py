@@ -36,6 +36,8 @@ ACTIVITY_LOGS = _s(("log_id", _LONG), ("user_id", _LONG), ("activity_date", _DAT
                    ("category", _STR), ("status", _STR), ("created_at", _TS))
 SUBSCRIPTIONS = _s(("subscription_id", _LONG), ("user_id", _LONG), ("status", _STR),
                    ("product_id", _STR), ("updated_at", _TS))
+SUBSCRIPTION_PERIODS = _s(("period_id", _LONG), ("subscription_id", _LONG), ("user_id", _LONG),
+                          ("status", _STR), ("started_at", _TS), ("ended_at", _TS))
 STREAKS = _s(("user_id", _LONG), ("current_streak", _INT), ("longest_streak", _INT),
              ("updated_at", _TS))
 LOCATION_CACHE = _s(("location_key", _STR), ("response", _STR), ("created_at", _TS))
@@ -95,6 +97,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "auth_users": AUTH_USERS,
     "activity_logs": ACTIVITY_LOGS,
     "subscriptions": SUBSCRIPTIONS,
+    "subscription_periods": SUBSCRIPTION_PERIODS,
     "streaks": STREAKS,
     "location_cache": LOCATION_CACHE,
     "commit_pages": COMMIT_PAGES,

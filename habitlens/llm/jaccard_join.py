@@ -4,10 +4,11 @@ Documents with equal shingle sets are one point. Points that may be close share
 shingle; the point with the smallest key among those becomes their pivot, and the points
 around a pivot are its region. A point lies in the region of every pivot it may be close
 to, so no pair is lost at a border. One distance per point and region links most copies
-to their pivot. A point that is too far from the pivot can only match points whose own
-distance to it differs by no more than the limit (triangle inequality); those go on to
-the next round, with a new pivot, until no region has an unlinked point left. Regions
-that fit a task are finished there in the same way.
+to their pivot. Two points whose distances to it differ by more than the limit can't match
+(triangle inequality), and two that links already connect need no link of their own. Any
+other two points are still compared, linked or not, as each point left becomes a pivot in
+turn. Regions that fit a task are finished there; of larger ones that a pivot hardly thins
+out, each two parts meet in a task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.llm import blocks as B
-from habitlens.llm.text import LOWER, Hasher, find_words, gram_starts, grams, mix
+from habitlens.llm.text import LOWER, Hasher, find_words, gram_starts, grams, mix, ranges
 
 
 _TASK_POINTS, _TASK_SHINGLES = 8192, 3_000_000
@@ -109,35 +110,43 @@ def components(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
 
 
 def _region_links(table: pa.Table, percent: int) -> pa.Table:
-    """The links of one small region, found as in ``links`` but within a task."""
+    """Links that join all connected points of one task; points of one ``joined`` are known to be connected."""
     keys, sets = table["key"].to_numpy(), table["shingles"].combine_chunks()
     sets = sets.combine_chunks() if isinstance(sets, pa.ChunkedArray) else sets
-    flat, at = sets.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
-    size, of = np.diff(at), np.repeat(np.arange(len(keys)), np.diff(at))
-    linked, live, out = table["linked"].to_numpy().copy(), np.ones(len(keys), bool), []
-    while (live & ~linked).any():
-        pivot = int(np.flatnonzero(live & ~linked)[0])
-        live[pivot] = False
-        both = np.bincount(of[np.isin(flat, flat[at[pivot]:at[pivot + 1]])], minlength=len(keys))
-        union = size + size[pivot] - both
-        match = live & (100 * both >= percent * union)
-        out += [(int(k), int(keys[pivot])) for k in keys[match]]
-        linked |= match
+    flat, size = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+    at, of = np.concatenate([[0], np.cumsum(size)]), np.repeat(np.arange(len(keys)), size)
+    # For each place in ``flat``: where the points that hold the same shingle stand in ``holders``.
+    order = np.argsort(flat, kind="stable")
+    holders, new = of[order], np.flatnonzero(np.diff(flat[order], prepend=~flat[order[:1]]))
+    count, which = np.diff(new, append=len(flat)), np.empty(len(flat), np.int64)
+    which[order] = np.repeat(np.arange(len(new)), count)
+    group = np.unique(table["joined"].to_numpy(), return_inverse=True)[1]
+    live, limit, a, b = np.arange(len(keys)), 1 - percent / 100, [], []
+    while len(live) > 1 and (group[live] != group[live[0]]).any():
+        # Points of small groups go first: the largest group then needs no pivots of its own.
+        pivot = live[np.argmin(np.bincount(group[live])[group[live]])]
+        live = live[live != pivot]
+        held = which[at[pivot]:at[pivot + 1]]
+        both = np.bincount(holders[ranges(new[held], count[held])], minlength=len(keys))[live]
+        union = size[live] + size[pivot] - both
+        match = live[100 * both >= percent * union]
+        link = match[group[match] != group[pivot]]
+        a.append(keys[link])
+        b.append(np.full(len(link), keys[pivot]))
+        group[np.isin(group, group[link])] = group[pivot]
+        # A point stays while one of another group may be within reach of it.
         far = 1 - both / union
-        if (live & ~linked).any():
-            live &= ~linked | (far >= far[live & ~linked].min() - (1 - percent / 100) - 1e-9)
-        kept = live[of]
-        if 2 * kept.sum() < len(of):
-            keys, linked, size, flat = keys[live], linked[live], size[live], flat[kept]
-            live = np.ones(len(keys), bool)
-            at, of = np.concatenate([[0], np.cumsum(size)]), np.repeat(np.arange(len(keys)), size)
-    a, b = zip(*out) if out else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        near = np.argsort(far)
+        live, far = live[near], far[near]
+        change = np.cumsum(np.diff(group[live], prepend=-1) != 0)
+        first, last = np.searchsorted(far, far - limit - 1e-9), np.searchsorted(far, far + limit + 1e-9, "right") - 1
+        live = live[change[first] != change[last]]
+    return pa.table({"a": pa.array(np.concatenate([keys[:0], *a]), pa.int64()), "b": pa.array(np.concatenate([keys[:0], *b]), pa.int64())})
 
 
 def _sized(members: DataFrame) -> DataFrame:
-    """Which regions (region, n) a single task can join."""
-    return members.groupBy("region").agg((F.count("*") <= _TASK_POINTS).alias("few"), (F.sum("n") <= _TASK_SHINGLES).alias("light")).selectExpr("region", "few AND light AS small")
+    """Each region's number of points, and how many tasks' worth of points or shingles (region, n) it has."""
+    return members.groupBy("region").agg(F.count("*").alias("points"), F.greatest(F.count("*") / _TASK_POINTS, F.sum("n") / _TASK_SHINGLES).alias("tasks"))
 
 
 def links(points: DataFrame, folder: str, percent: int) -> DataFrame:
@@ -149,28 +158,37 @@ def links(points: DataFrame, folder: str, percent: int) -> DataFrame:
     held = points.select("key", F.explode("rare").alias("s"))
     pivots = held.groupBy("s").agg(F.min("key").alias("region"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = _stored(held.join(pivots, "s").select("region", "key").distinct().join(points.select("key", "n"), "key"), f"{folder}/members")
-    now = members.join(_sized(members), "region").join(points.select("key", "shingles"), "key").withColumn("linked", F.lit(False))
+    # parts: 1 for a region that a task can join, 0 for one that gets a pivot first
+    now = members.join(_sized(members), "region").join(points.select("key", "shingles"), "key") \
+        .withColumn("joined", F.col("key")).withColumn("parts", F.expr("int(tasks <= 1)")).drop("tasks")
     now = _stored(now, f"{folder}/region-0")
     found, i = [], 0
     while True:
-        found.append(_stored(now.where("small").select("region", "key", "shingles", "linked").groupBy("region").applyInArrow(
+        # Each two parts of a region meet in one task.
+        dealt = now.where("parts > 0").withColumn("part", F.expr("pmod(xxhash64(key), parts)")).withColumn("other", F.expr("explode(sequence(0L, parts - 1L))")) \
+            .where("parts = 1 OR part <> other").withColumn("task", F.expr("least(part, other) * parts + greatest(part, other)"))
+        found.append(_stored(dealt.select("region", "task", "key", "shingles", "joined").groupBy("region", "task").applyInArrow(
             lambda table: _region_links(table, percent), "a long, b long"), f"{folder}/links-{i}"))
-        now = now.where("NOT small")
-        if not now.where("NOT linked").take(1):
+        now = now.where("parts = 0")
+        if not now.take(1):
             break
         i += 1
-        pivot = now.where("NOT linked").groupBy("region").agg(F.min_by(F.struct("key", "n", "shingles"), "key").alias("p"))
+        pivot = now.groupBy("region").agg(F.min_by(F.struct("key", "n", "shingles", "joined"), F.struct(F.col("joined") != F.col("key"), "key")).alias("p"))
         both = F.size(F.array_intersect("shingles", "p.shingles"))
         near = now.join(pivot, "region").where("key <> p.key").withColumn("both", both) \
-            .withColumn("union", F.expr("n + p.n - both")).withColumn("far", F.expr("1 - both / union")) \
-            .withColumn("match", F.expr(f"100 * both >= {percent} * union")).select("region", "key", "n", "shingles", F.expr("linked OR match").alias("linked"), "match", "far", F.col("p.key").alias("pivot"))
+            .withColumn("union", F.expr("n + p.n - both")).withColumn("cell", F.expr("int(floor(100 * (1 - both / union)))")) \
+            .withColumn("match", F.expr(f"100 * both >= {percent} * union")).select(
+                "region", "key", "n", "shingles", "points", F.expr("IF(match, p.joined, joined)").alias("joined"), "match", "cell", F.col("p.key").alias("pivot"))
         near = _stored(near, f"{folder}/distances-{i}")
         found.append(near.where("match").select(F.col("key").alias("a"), F.col("pivot").alias("b")))
-        limit = 1 - percent / 100
-        left = near.where("NOT linked").groupBy("region").agg(F.min("far").alias("least"))
-        # A linked point stays while an unlinked one may still be within reach of it.
-        near = near.join(left, "region").where(f"NOT linked OR far >= least - {limit} - 1e-9").select("region", "key", "n", "shingles", "linked")
-        now = _stored(near.join(_sized(near), "region"), f"{folder}/region-{i}")
+        # A point stays while one that isn't known to be connected with it may be within reach.
+        reach = f"OVER (PARTITION BY region ORDER BY cell RANGE BETWEEN {101 - percent} PRECEDING AND {101 - percent} FOLLOWING)"
+        cells = near.groupBy("region", "cell").agg(F.min("joined").alias("low"), F.max("joined").alias("high")) \
+            .selectExpr("region", "cell", f"min(low) {reach} AS low", f"max(high) {reach} AS high").where("low <> high").select("region", "cell")
+        near = near.join(F.broadcast(cells), ["region", "cell"]).select("region", "key", "n", "shingles", "joined", F.col("points").alias("before"))
+        # Where a pivot hardly thins out a region, more of them would take too many rounds.
+        parts = F.expr("CASE WHEN tasks <= 1 THEN 1 WHEN points > 0.75 * before THEN int(ceil(2 * tasks)) ELSE 0 END")
+        now = _stored(near.join(F.broadcast(_sized(near)), "region").withColumn("parts", parts).drop("before", "tasks"), f"{folder}/region-{i}")
         B.release(spark)
     out = points.selectExpr("key AS a", "key AS b").limit(0)
     for some in found:

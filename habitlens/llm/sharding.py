@@ -1,53 +1,38 @@
 """Sharding by balanced label propagation, in DataFrame operations.
 
-Documents with equal texts are linked. Each starts on a shard of its own choice; then, round by
-round, linked documents move to the shard where most of their neighbours are, as far as
-quotas allow, so that few links are cut. Last, unlinked documents even out the sizes.
+Documents with equal texts are linked. Each starts on a shard of its own choice, then
+linked documents move to the shard where most of their neighbours are. All copies of a text
+are neighbours of each other, so they agree at once and no later round could move them.
+Last, whole groups of copies and unlinked documents change shards to even out the sizes,
+which cuts no link.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BINS = 1024
 
 
-def _moves(bins: list, shards: int, slack: float) -> list[tuple[int, int, int, int]]:
-    """Which bins of documents move, and where, by the sizes of all bins.
-
-    Bins with a wish go to the shard they wish for while it stays under its quota. Then the
-    fullest shards give bins, unlinked ones first, to the emptiest while that evens them out.
-    """
-    load: dict[int, int] = defaultdict(int)
-    for b in bins:
-        load[b.shard] += b.size
-    even, out = sum(load.values()) / shards, []
-
-    def move(b, to: int) -> None:
-        load[b.shard] -= b.size
+def _places(bins: list, shards: int) -> list[tuple[int, int, int]]:
+    """Where each bin of whole groups (shard, bin, size) goes: the largest first, each to its own shard or, if that is full, to the emptiest."""
+    load, out = [0] * shards, []
+    even = sum(b.size for b in bins) / shards
+    for b in sorted(bins, key=lambda b: (-b.size, b.shard, b.bin)):
+        to = b.shard if load[b.shard] + b.size <= even else load.index(min(load))
         load[to] += b.size
-        out.append((b.shard, b.wish, b.bin, to))
-
-    for b in sorted((b for b in bins if b.wish >= 0), key=lambda b: b.bin):
-        if load[b.wish] + b.size <= even * (1 + slack):
-            move(b, b.wish)
-    moved = {x[:3] for x in out}
-    for b in sorted((b for b in bins if b.wish == -1 and (b.shard, b.wish, b.bin) not in moved), key=lambda b: -b.size):
-        to = min(range(shards), key=lambda s: load[s])
-        if load[b.shard] - b.size >= even and load[to] + b.size <= even or max(load[b.shard] - b.size, load[to] + b.size) < load[b.shard] and load[b.shard] > even:
-            move(b, to)
+        out.append((b.shard, b.bin, to))
     return out
 
 
-def assign_shards(docs: DataFrame, folder: str, shards: int = 8, rounds: int = 3, slack: float = 0.02) -> DataFrame:
+def assign_shards(docs: DataFrame, folder: str, shards: int = 8) -> DataFrame:
     """Give each row of ``docs`` (doc_id, text) a shard and a gapless slot in it.
 
     A row's size is the UTF-8 bytes of its text plus 1; NULL counts as empty text. Shards
-    come out near equal in size. A group of copies larger than a shard's quota is split.
-    Repeated rows are placed each for itself. Intermediate tables go to ``folder``.
+    come out near equal in size. Copies of a text share a shard; only a group larger than
+    an even shard is split, into as few parts as fit. Repeated rows are placed each for
+    itself. Intermediate tables go to ``folder``.
 
     Returns doc_id, size, text_crc32, shard and slot.
     """
@@ -55,22 +40,23 @@ def assign_shards(docs: DataFrame, folder: str, shards: int = 8, rounds: int = 3
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
     rows = rows.withColumn("row", F.monotonically_increasing_id())
-    rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "row"), F.lit(shards)).cast("int")).write.parquet(f"{folder}/round-0")
-    for i in range(1, rounds + 2):
-        now = spark.read.parquet(f"{folder}/round-{i - 1}")
-        votes = now.groupBy("text_hash", "text_crc32", "shard").agg(F.count("*").alias("n"))
-        wish = votes.groupBy("text_hash", "text_crc32").agg(F.sum("n").alias("n"), F.max_by("shard", F.struct("n", -F.col("shard"))).alias("best")).where("n > 1").drop("n")
-        # -1: free to go anywhere; -2: content where it is
-        asked = now.join(wish, ["text_hash", "text_crc32"], "left").withColumn(
-            "wish", F.when(F.col("best").isNull(), -1).when(F.col("best") == F.col("shard"), -2).otherwise(F.col("best"))).drop("best") \
-            .withColumn("bin", F.pmod(F.xxhash64("row", F.lit(i)), F.lit(_BINS)).cast("int"))
-        asked.write.parquet(f"{folder}/wishes-{i}")
-        asked = spark.read.parquet(f"{folder}/wishes-{i}")
-        moves = _moves(asked.groupBy("shard", "wish", "bin").agg(F.sum("size").alias("size")).collect(), shards, slack)
-        to = spark.createDataFrame(moves or [(-1, -1, -1, -1)], "shard int, wish int, bin int, to int")
-        asked.join(F.broadcast(to), ["shard", "wish", "bin"], "left").select(
-            "doc_id", "size", "text_crc32", "text_hash", "row", F.coalesce("to", "shard").alias("shard")).write.parquet(f"{folder}/round-{i}")
-    placed = spark.read.parquet(f"{folder}/round-{rounds + 1}")
+    rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "row"), F.lit(shards)).cast("int")).write.parquet(f"{folder}/start")
+    start = spark.read.parquet(f"{folder}/start")
+    even = max(1, start.agg(F.sum("size")).first()[0] or 0) / shards
+    votes = start.groupBy("text_hash", "text_crc32", "shard").agg(F.count("*").alias("n"), F.sum("size").alias("all"))
+    groups = votes.groupBy("text_hash", "text_crc32").agg(F.sum("n").alias("n"), F.sum("all").alias("all"), F.max_by("shard", F.struct("n", -F.col("shard"))).alias("best")) \
+        .where("n > 1").withColumn("parts", F.ceil(F.col("all") / even)).drop("n")
+    # A group or part of more than a bin's even size is a bin of its own; there are at most as many as other bins.
+    moved = start.join(groups, ["text_hash", "text_crc32"], "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("row"), "parts"), F.lit(0))) \
+        .withColumn("group", F.xxhash64("text_hash", "text_crc32", "part")).select(
+            "doc_id", "size", "text_crc32", "row", F.coalesce(F.pmod(F.col("best") + F.col("part"), F.lit(shards)).cast("int"), "shard").alias("shard"),
+            F.when(F.coalesce(F.col("all") / F.col("parts"), "size") > even / _BINS, F.col("group")).otherwise(F.pmod("group", F.lit(_BINS))).alias("bin"))
+    moved.write.parquet(f"{folder}/moved")
+    moved = spark.read.parquet(f"{folder}/moved")
+    places = _places(moved.groupBy("shard", "bin").agg(F.sum("size").alias("size")).collect(), shards)
+    to = spark.createDataFrame(places or [(-1, -1, -1)], "shard int, bin long, to int")
+    moved.join(F.broadcast(to), ["shard", "bin"]).select("doc_id", "size", "text_crc32", "row", F.col("to").alias("shard")).write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
     parts = max(1, placed.count() // 1_000_000) * 8
     placed = placed.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
     counts = placed.groupBy("shard", "part").count()

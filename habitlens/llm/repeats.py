@@ -5,7 +5,8 @@ anchor, the smallest hash of the short runs inside it, so equal windows have equ
 anchors wherever they stand. First the blocks learn which anchors more than one document
 holds. Then only text around those goes to the bucket that owns the anchor, each distinct
 piece once per block. There an index finds each window's first owner, and the answers
-return to the blocks.
+return to the blocks. Around an anchor with very much text, each window goes by its own
+hash instead: equal windows still meet, but the text spreads over all buckets.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from habitlens.llm.text import Hasher, gram_starts, mix, ranges
 
 _LONGEST_RUN = 32
 _STRETCH = 1 << 14
+_MOST_RUNS = 1 << 13
 
 
 @dataclass
@@ -107,7 +109,7 @@ def first_owners(stored: DataFrame, items: Callable[[B.Block], tuple[np.ndarray,
     window, the smallest id among the pieces that hold it. An item is covered if it lies
     in a window that also starts in a document with a smaller id.
     """
-    buckets = B.bucket_count(stored)
+    buckets, most_runs = B.bucket_count(stored), _MOST_RUNS
 
     def runs(block: B.Block) -> tuple[np.ndarray, Hasher, Runs, np.ndarray]:
         row, first = items(block)
@@ -118,22 +120,29 @@ def first_owners(stored: DataFrame, items: Callable[[B.Block], tuple[np.ndarray,
         order, at = _grouped(found.anchor)
         doc = found.doc[order]
         several = doc[at] != doc[np.append(at[1:], len(order)) - 1] if len(at) else np.zeros(0, bool)
-        return B.send_counts(found.anchor[order][at], (1 + several).astype(np.uint8), buckets)
+        return B.send_counts(found.anchor[order][at], np.where(several, np.diff(at, append=len(order)), 1).astype(np.uint32), buckets)
 
     def shared(sent: list[bytes]) -> list[bytes]:
         _, totals, places = B.total_counts(sent)
-        return [B.pack((totals[at] > 1).view(np.uint8)) for at in places]
+        level = (totals > 1).astype(np.uint8) + (totals > most_runs)
+        return [B.pack(level[at].astype(np.uint8)) for at in places]
 
-    def recurring(block: B.Block, found: Runs) -> Runs:
+    def recurring(block: B.Block, hashed: Hasher, found: Runs) -> Runs:
         _, where = np.unique(found.anchor, return_inverse=True)
-        return found.keep(B.answers(block, "anchors", np.uint8)[where] > 0)
+        level = B.answers(block, "anchors", np.uint8)[where]
+        if not (level > 1).any():
+            return found.keep(level > 0)
+        rest, hot = found.keep(level == 1), found.keep(level > 1)
+        start = ranges(hot.start, hot.count)
+        return Runs(np.concatenate([rest.start, start]), np.concatenate([rest.count, np.ones_like(start)]),
+                    np.concatenate([rest.anchor, mix(hashed(start, start + width))]), np.concatenate([rest.doc, np.repeat(hot.doc, hot.count)]))
 
     def pieces(hashed: Hasher, found: Runs) -> tuple[np.ndarray, np.ndarray]:
         return _grouped(found.anchor, hashed(found.start, found.start + found.count + width - 1))
 
     def send_pieces(block: B.Block) -> Iterator[tuple[int, bytes]]:
         row, hashed, found, first = runs(block)
-        found = recurring(block, found)
+        found = recurring(block, hashed, found)
         order, at = pieces(hashed, found)
         if not len(order):
             return
@@ -166,7 +175,7 @@ def first_owners(stored: DataFrame, items: Callable[[B.Block], tuple[np.ndarray,
 
     def covered(block: B.Block) -> np.ndarray:
         row, hashed, found, _ = runs(block)
-        found = recurring(block, found)
+        found = recurring(block, hashed, found)
         order, at = pieces(hashed, found)
         owner, count = B.answers(block, "owners"), found.count[order]
         size = np.diff(at, append=len(order))

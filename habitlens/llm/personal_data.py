@@ -1,9 +1,11 @@
 """Finding and masking personal data and secrets, in DataFrame operations.
 
 Four kinds have a fixed form: mail addresses, IP addresses, card numbers and phone
-numbers. Secrets have none. A generous pattern proposes every long unbroken string, and
-boosted trees judge it by its make-up. They learn from strings that follow a word like
-"password", which the trees themselves don't see, so they also find secrets without one.
+numbers. Secrets have none. Whatever is assigned to a word like "password" is one, and so
+is a string with the prefix of a known kind of key. Beyond those, a generous pattern
+proposes every long unbroken string, and boosted trees judge it by its make-up. They learn
+from the strings known to be secrets but don't see the word before them, so they also find
+secrets without one.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-_STRING = r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,512}+(?![A-Za-z0-9_+/-])"
-_KEYWORD = r"(?i)(password|passwd|secret|token|api.?key|access.?key)[\"' ]*[=:][\"' ]*$"
+_STRING = r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+(?![A-Za-z0-9_+/-])"
+_KEYWORD = r"(?i)(?:password|passwd|secret|token|api.?key|access.?key)[\"' \t]*+[=:][\"' \t]*+"
+# All between quotes, or up to white space without the punctuation that ends a sentence.
+_ASSIGNED = _KEYWORD + r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|[^\s"']*[^\s"'.,;:!?)\]}])"""
 _PREFIX = r"^(AKIA|ASIA|ghp_|xox[bp]-|sk-)"
 _FEATURES = {
     "length": "length(c.value)", "digits": "length(regexp_replace(c.value, '[^0-9]', '')) / length(c.value)",
@@ -69,6 +73,14 @@ def _candidates(text: Column) -> Column:
     return _matches(text, _STRING, text.rlike("[A-Za-z0-9_+/-]{16}"))
 
 
+def _assigned(text: Column) -> Column:
+    """What follows a keyword, of any length and make-up."""
+    def value(s: Column) -> Column:
+        return F.struct((s["start"] + F.length(F.regexp_extract(s["value"], "^" + _KEYWORD, 0))).alias("start"), s["stop"].alias("stop"))
+
+    return F.transform(_matches(text, _ASSIGNED, text.rlike(_KEYWORD)), value)
+
+
 def _tree_sql(node) -> str:
     """A regression tree as nested conditions on the fields of ``f``."""
     if node.numDescendants() == 0:
@@ -87,7 +99,7 @@ def train(docs: DataFrame, most_docs: int = 20000, precision: float = 0.95) -> s
     text = F.col("text").cast("string")
     drawn = docs.select(F.xxhash64(text).alias("h")).distinct().orderBy("h").limit(most_docs)
     rows = docs.select(F.xxhash64(text).alias("h"), text.alias("text")).join(F.broadcast(drawn), "h").select("h", F.explode(_candidates(F.col("text"))).alias("c"))
-    known = F.col("c.before").rlike(_KEYWORD) | F.col("c.value").rlike(_PREFIX)
+    known = F.col("c.before").rlike(_KEYWORD + "$") | F.col("c.value").rlike(_PREFIX)
     rows = rows.select((F.pmod("h", F.lit(2)) == 0).alias("fit"), known.cast("double").alias("label"), *[F.expr(f"double({sql})").alias(name) for name, sql in _FEATURES.items()]).persist()
     try:
         if rows.where("fit").select("label").distinct().count() < 2:
@@ -112,23 +124,21 @@ def train(docs: DataFrame, most_docs: int = 20000, precision: float = 0.95) -> s
 def find_spans(docs: DataFrame, secret: str | None) -> DataFrame:
     """Add ``spans`` to ``docs``: kind, start and stop (code points, end exclusive), in order.
 
-    ``secret`` is what ``train`` returned. Secrets that overlap a span of fixed form are
-    left out; spans of fixed form may overlap each other. NULL and empty texts have no
-    spans. Other columns are kept; a column named spans is replaced.
+    ``secret`` is what ``train`` returned; without it, only secrets with a keyword or a known
+    prefix are found. Those may overlap spans of fixed form, as these may each other; other
+    secrets that do are left out. NULL and empty texts have no spans. Other columns are kept; a column named spans is replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.drop("spans")
     ranked = lambda spans, kind: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["stop"].alias("stop")))
     found = docs.withColumn("_fixed", F.concat(*[ranked(spans, kind) for kind, spans in fixed_spans(text).items()]))
-    extra = F.array().cast("array<struct<start:int,rank:int,stop:int>>")
-    if secret:
-        shape = F.expr("transform(_strings, c -> struct(c.start, c.stop, " + ", ".join(f"double({sql}) AS {name}" for name, sql in _FEATURES.items()) + "))")
-        found = found.withColumn("_strings", _candidates(text)).withColumn("_strings", shape)
-        free = F.expr(f"filter(_strings, f -> {secret} AND NOT exists(_fixed, b -> b.start < f.stop AND f.start < b.stop))")
-        extra = ranked(free, "secret")
-    named = F.transform(F.array_sort(F.concat("_fixed", extra)), lambda s: F.struct(
+    shape = F.expr(f"transform(_strings, c -> struct(c.start, c.stop, c.value RLIKE '{_PREFIX}' AS known, " + ", ".join(f"double({sql}) AS {name}" for name, sql in _FEATURES.items()) + "))")
+    found = found.withColumn("_assigned", _assigned(text)).withColumn("_strings", _candidates(text)).withColumn("_strings", shape)
+    apart = "NOT exists({}, b -> b.start < f.stop AND f.start < b.stop)"
+    free = F.expr(f"filter(_strings, f -> {apart.format('_assigned')} AND (f.known OR {secret or 'false'} AND {apart.format('_fixed')}))")
+    named = F.transform(F.array_sort(F.concat("_fixed", ranked(F.col("_assigned"), "secret"), ranked(free, "secret"))), lambda s: F.struct(
         F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
-    return found.withColumn("spans", named).drop("_fixed", "_strings")
+    return found.withColumn("spans", named).drop("_fixed", "_assigned", "_strings")
 
 
 def mask(docs: DataFrame) -> DataFrame:

@@ -51,12 +51,12 @@ def find_matches(docs: DataFrame, items: DataFrame, folder: str, length: int = 1
     windows = spark.read.parquet(f"{folder}/windows")
     passes = max(1, -(-windows.count() // most_windows))
     text = F.col("text").cast("string")
-    # lower() also changes letters beyond A to Z, which brings up more candidates but loses none.
-    tokens = docs.select(F.col("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(_words(F.lower(text))).alias("pos", "term"))
+    # lower() would change a capital sigma by what follows it, so only A to Z are lowered, as in the windows.
+    tokens = docs.select(F.col("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(_words(F.translate(text, _UPPER, _LOWER))).alias("pos", "term"))
     found = None
     for i in range(passes):
         own = windows.where(F.pmod("window_id", F.lit(passes)) == i)
-        terms = own.select("item_id", "window_id", F.posexplode(F.transform("window", F.lower)).alias("offset", "term"))
+        terms = own.select("item_id", "window_id", F.posexplode("window").alias("offset", "term"))
         tokens.select("term").join(F.broadcast(terms.select("term").distinct()), "term").groupBy("term").count().write.parquet(f"{folder}/terms-{i}")
         counts = spark.read.parquet(f"{folder}/terms-{i}")
         rarest = terms.join(F.broadcast(counts), "term", "left").groupBy("item_id", "window_id").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlens.llm import (decontamination, jaccard_join, language_model, packing, personal_data, phrase_dedup, quality,
-                           sharding, suffix_dedup, toxicity)
+                           ranked_search, sharding, suffix_dedup, toxicity, whitening)
 from habitlens.session import run_dir
 
 
@@ -100,3 +100,13 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, personal_data.KINDS[:4]),
                         F.sha2(_digest(fixed), 256).alias("base_sha256"), _digest(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding in its eight strongest independent directions, a row for each."""
+    return whitening.whiten(_table(spark, location, "embeddings").select("vec_id", "embedding"))
+
+
+def benchmark_search(spark: SparkSession, location: str) -> DataFrame:
+    """The twenty documents closest to each benchmark item by the terms they share."""
+    return ranked_search.rank_documents(_table(spark, location, "documents"), _table(spark, location, "benchmark"), run_dir(spark, "ranked-search"))

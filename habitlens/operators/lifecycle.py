@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from habitlens.functions.expressions import monday_of, pct, utc_day, utc_today, week_monday
+from habitlens.functions.expressions import MICROS_PER_HOUR, monday_of, pct, provider_of, utc_day, utc_today, week_monday
 from habitlens.operators import product as P
 
 
@@ -96,3 +96,58 @@ def split_known_users(logs: DataFrame, users: DataFrame, auth: DataFrame) -> Dat
     ids = users.select(F.col("id").alias("pid")).unionAll(auth.select(F.col("id").alias("pid"))).distinct()
     return (logs.dropDuplicates(["log_id"]).join(ids, F.col("user_id") == F.col("pid"), "left")
             .withColumn("known", F.col("pid").isNotNull()).drop("pid"))
+
+
+_SPREAD = 16
+
+
+def checkins_by_plan(logs: DataFrame, periods: DataFrame) -> DataFrame:
+    """Check-ins per month and plan, by the subscription period that was valid when each was written.
+
+    Of several valid periods the one that started last counts, then the one with the greater
+    period_id. Check-ins outside all periods have a NULL plan. A user's few periods are
+    copied so that the check-ins of a very busy account are dealt to several tasks.
+    """
+    held = periods.where("started_at IS NOT NULL").groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("started_at", "period_id", "ended_at", "status")), asc=False).alias("held"))
+    held = held.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    rows = logs.select("user_id", "created_at", "status", F.pmod(F.xxhash64("log_id"), F.lit(_SPREAD)).cast("int").alias("deal"))
+    valid = F.filter("held", lambda p: (p["started_at"] <= F.col("created_at")) & (p["ended_at"].isNull() | (p["ended_at"] > F.col("created_at"))))
+    planned = rows.join(held, ["user_id", "deal"], "left").select(
+        "user_id", "status", F.trunc(utc_day("created_at"), "month").alias("month"), F.get(valid, F.lit(0))["status"].alias("plan"))
+    kinds = ("on_time", "late", "missed")
+    each = planned.groupBy("month", "plan", "user_id").agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("status") == k).alias(k) for k in kinds])
+    months = each.groupBy("month", "plan").agg(F.sum("n").alias("checkins"), F.count(F.lit(1)).alias("users"), *[F.sum(k).alias(k) for k in kinds])
+    return months.select("month", "plan", "checkins", "users", *[pct(k, "checkins", 1).alias(f"{k}_pct") for k in kinds])
+
+
+def onboarding_funnel(users: DataFrame, auth: DataFrame, logs: DataFrame, periods: DataFrame, habit_days: int = 7) -> DataFrame:
+    """How many of each month's new users reach each step, and the median hours from the step before.
+
+    The steps are opened, account, checkin, habit (the first check-in on the seventh day with
+    any) and paid. Each takes its earliest time not before the previous step's. Check-ins are
+    first reduced to one per user and day; only on the day of the account itself does the
+    exact time matter, and there each user and day is a join key of its own.
+    """
+    opened = users.select("id", F.col("created_at").alias("opened"))
+    signed = auth.where(provider_of("raw_app_meta_data").isNotNull()).select(F.col("id").alias("aid"), F.col("created_at").alias("at"))
+    account = (opened.join(signed, (F.col("id") == F.col("aid")) & (F.col("at") >= F.col("opened")))
+               .groupBy("id").agg(F.min("at").alias("account")).withColumn("day", utc_day("account")))
+    times = logs.select(F.col("user_id").alias("id"), utc_day("created_at").alias("day"), "created_at")
+    same = times.join(account, ["id", "day"]).where("created_at >= account").groupBy("id").agg(F.min("created_at").alias("at"))
+    later = (times.groupBy("id", "day").agg(F.min("created_at").alias("at")).join(account.select("id", F.col("day").alias("since")), "id")
+             .where("day > since").select("id", "at"))
+    days = same.unionAll(later).groupBy("id").agg(F.sort_array(F.collect_list("at")).alias("days"))
+    active = days.select("id", F.get("days", F.lit(0)).alias("checkin"), F.get("days", F.lit(habit_days - 1)).alias("habit"))
+    bills = periods.where("status IS NOT NULL AND status != 'free'").select(F.col("user_id").alias("pid"), "started_at")
+    paid = (active.join(bills, (F.col("id") == F.col("pid")) & (F.col("started_at") >= F.col("habit")))
+            .groupBy("id").agg(F.min("started_at").alias("paid")))
+    reached = opened.join(account.drop("day"), "id", "left").join(active, "id", "left").join(paid, "id", "left")
+    steps = ["opened", "account", "checkin", "habit", "paid"]
+    hours = lambda a, b: F.ceil((F.unix_micros(b) - F.unix_micros(a)) / MICROS_PER_HOUR)
+    rows = reached.select(F.trunc(utc_day("opened"), "month").alias("month"), F.inline(F.array(*[
+        F.struct(F.lit(step).alias("step"), F.col(step).isNotNull().alias("here"), (hours(before, step) if before else F.lit(None).cast("long")).alias("hours"))
+        for before, step in zip([None, *steps], steps)])))
+    counts = rows.groupBy("month", "step").agg(F.count(F.lit(1)).alias("all"), F.count_if("here").alias("users"),
+                                               F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").cast("long").alias("median_hours"))
+    return counts.select("month", "step", "users", pct("users", "all", 1).alias("pct"), "median_hours")

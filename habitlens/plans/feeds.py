@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from habitlens.operators import feeds as FD
 from habitlens.operators import product as P
 from habitlens.operators import reports as R
+from habitlens.operators import reviews
 from habitlens.sources import feeds as S
 from habitlens.sources.tables import Tables
 
@@ -108,7 +109,8 @@ def series_calendars(spark: SparkSession, location: str) -> DataFrame:
     checkins = t.activity_logs.groupBy("category", "activity_date").agg(F.count(F.lit(1)).alias("n")).select(
         series("checkins", "category"), F.col("activity_date").alias("day"), "n")
     reach = FD.merge_daily_max(S.read_day_counts(t.snapshot_sections), FD.activity_log_daily(S.read_sheet_rows(t.sheet_rows)))
-    return R.series_calendars(commits.unionAll(repos).unionAll(checkins).unionAll(reach.select(F.lit("reachout").alias("series"), date, "n")))
+    named = spark.range(1).select(F.lit("reachout").alias("series"), F.lit(None).cast("date").alias("day"), F.lit(0).alias("n"))
+    return R.series_calendars(commits.unionAll(repos).unionAll(checkins).unionAll(named).unionAll(reach.select(F.lit("reachout").alias("series"), date, "n")))
 
 
 def stacked_series(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
@@ -121,3 +123,12 @@ def kpi_cards(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
     return R.kpi_cards(t.users, t.activity_logs, t.subscriptions, t.ios_review_pages,
                        t.snapshot_sections, as_of)
 
+
+
+def rating_trend(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return reviews.rating_trend(t.ios_review_pages, t.play_review_pages)
+
+
+def review_reply_queue(spark: SparkSession, location: str) -> DataFrame:
+    return reviews.reply_queue(Tables(spark, location).play_review_pages)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from habitlens.operators import anomalies, churn, segments, streaks
 from habitlens.operators import lifecycle as L
 from habitlens.operators import product as P
 from habitlens.session import run_dir
@@ -184,3 +185,37 @@ def clean_activity_log(spark: SparkSession, location: str, out: str | None = Non
     L.split_known_users(t.activity_logs, t.users, t.auth_users).write.partitionBy("known").parquet(out)
     stored = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in ACTIVITY_LOGS)}, known boolean").parquet(out)
     return stored.where("known").drop("known")
+
+
+def segment_kpis(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    t = Tables(spark, location)
+    return segments.segment_kpis(t.users, t.auth_users, t.activity_logs, t.subscriptions, t.user_devices, as_of)
+
+
+def churn_risk(spark: SparkSession, location: str, as_of="2026-06-02 12:00:00") -> DataFrame:
+    """Risk scores a week before the export ends, so that the week after can be compared."""
+    return churn.churn_risk(Tables(spark, location).activity_logs, as_of)
+
+
+def checkins_by_plan(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return L.checkins_by_plan(t.activity_logs, t.subscription_periods)
+
+
+def onboarding_funnel(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return L.onboarding_funnel(t.users, t.auth_users, t.activity_logs, t.subscription_periods)
+
+
+def unusual_days(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    t = Tables(spark, location)
+    return anomalies.unusual_days(t.activity_logs, t.users, t.vitals_rows, as_of)
+
+
+def streak_grace(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    return streaks.streak_grace(Tables(spark, location).activity_logs, as_of)
+
+
+def streak_reminders(spark: SparkSession, location: str, as_of=AS_OF) -> DataFrame:
+    t = Tables(spark, location)
+    return streaks.streak_reminders(t.users, t.activity_logs, t.user_devices, as_of)

@@ -38,6 +38,7 @@ SUBSCRIPTIONS = _s(("subscription_id", _LONG), ("user_id", _LONG), ("status", _S
                    ("product_id", _STR), ("updated_at", _TS))
 SUBSCRIPTION_PERIODS = _s(("period_id", _LONG), ("subscription_id", _LONG), ("user_id", _LONG),
                           ("status", _STR), ("started_at", _TS), ("ended_at", _TS))
+USER_DEVICES = _s(("user_id", _LONG), ("platform", _STR), ("app_version", _STR), ("last_seen_at", _TS))
 STREAKS = _s(("user_id", _LONG), ("current_streak", _INT), ("longest_streak", _INT),
              ("updated_at", _TS))
 LOCATION_CACHE = _s(("location_key", _STR), ("response", _STR), ("created_at", _TS))
@@ -98,6 +99,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "activity_logs": ACTIVITY_LOGS,
     "subscriptions": SUBSCRIPTIONS,
     "subscription_periods": SUBSCRIPTION_PERIODS,
+    "user_devices": USER_DEVICES,
     "streaks": STREAKS,
     "location_cache": LOCATION_CACHE,
     "commit_pages": COMMIT_PAGES,

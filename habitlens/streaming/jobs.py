@@ -21,6 +21,7 @@ failure rewrites the same version with the same content.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from habitlens.functions.expressions import utc_day
 from habitlens.operators import feeds as FD
 from habitlens.sources import feeds as S
 from habitlens.sources.tables import SCHEMAS, check_part_files, check_schema, table_path
+from habitlens.streaming.folded import FoldedTable, OwnFolders
 
 DAILY_SCHEMA = "day date, dau bigint, checkins bigint"
 DAY_COUNTS_SCHEMA = "day string, n bigint"
@@ -72,11 +74,25 @@ def latest_version(spark: SparkSession, root: str, schema: str, before: int | No
     return spark.read.schema(schema).parquet(f"{root}/v={vs[-1]}")
 
 
+# Complete versions that stay beside the newest one, for readers that still use them.
+KEPT_VERSIONS = 4
+
+
+def replace_version(own: OwnFolders, root: str, version: int) -> None:
+    """Note that ``version`` is written and takes the place of the one before."""
+    own.wrote(f"{root}/v={version}")
+    own.replace([f"{root}/v={version - 1}"])
+
+
 # --------------------------------------------------------------------------- sources
 
+# How much of a backlog one micro-batch takes unless a job sets its own limit.
+BATCH_BYTES = 32 << 30
+
+
 def stream_table(spark: SparkSession, location: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream with its fixed schema.
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """A stored table read as a stream with its fixed schema, a bounded part of it at a time.
 
     The stored schema is checked first (a footer read), so a table with missing
     columns or other types fails before the stream starts or writes anything.
@@ -90,6 +106,8 @@ def stream_table(spark: SparkSession, location: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
@@ -157,9 +175,14 @@ def activity_merge_stream(sheet_stream: DataFrame, history: DataFrame, out: str,
     """
     hist = history.select("day", F.col("n").cast("long").alias("n"))
     hist.write.mode("overwrite").parquet(f"{out}/history")
+    own = OwnFolders(history.sparkSession, KEPT_VERSIONS)
+
+    def write(df: DataFrame, bid: int) -> None:
+        overlay_batch(df, bid, out)
+        replace_version(own, out, bid)
+
     w = (counted_days(sheet_stream).writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: overlay_batch(df, bid, out)))
+         .option("checkpointLocation", checkpoint).foreachBatch(write))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
     return w.start()
 
@@ -218,11 +241,27 @@ def upsert_batch(batch: DataFrame, batch_id: int, out: str) -> None:
 
 def upsert_daily_stream(stream: DataFrame, out: str, checkpoint: str,
                         once: bool = True) -> StreamingQuery:
-    w = (stream.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: upsert_batch(df, bid, out)))
+    own = OwnFolders(stream.sparkSession, KEPT_VERSIONS)
+
+    def write(df: DataFrame, bid: int) -> None:
+        upsert_batch(df, bid, out)
+        replace_version(own, f"{out}/daily", bid)
+
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def read_daily(spark: SparkSession, out: str) -> DataFrame:
     return latest_version(spark, f"{out}/daily", DAILY_SCHEMA)
+
+
+# --------------------------------------------------------------------------- folded tables
+
+def folded_stream(stream: DataFrame, table: FoldedTable, summarise: Callable[[DataFrame], DataFrame],
+                  checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Add each micro-batch's summary to ``table``. The batch id is the version, so a replay adds nothing."""
+    w = (stream.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda df, bid: table.add(summarise(df), bid)))
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
+    return w.start()

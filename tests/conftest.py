@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["users", "auth_users", "activity_logs", "subscriptions", "subscription_periods", "streaks", "location_cache",
+TABLES = ["users", "auth_users", "activity_logs", "subscriptions", "subscription_periods", "user_devices", "streaks", "location_cache",
           "commit_pages", "ios_review_pages", "play_review_pages", "sheet_rows", "vitals_rows",
           "snapshot_sections"]
 

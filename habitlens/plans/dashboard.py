@@ -11,12 +11,16 @@ as a JSON object, so one query feeds every panel.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitlens.operators import feeds as FD
 from habitlens.operators import product as P
 from habitlens.operators import reports as R
+from habitlens.plans.snapshot import AS_OF, scheduled_refresh
+from habitlens.session import run_dir
 from habitlens.sources.snapshot import latest_run, open_run, open_snapshot
 from habitlens.sources.tables import Tables, table_path
 
@@ -190,6 +194,70 @@ def reports(snapshot: DataFrame) -> DataFrame:
     return out
 
 
+def _measures(report: str, rows: DataFrame, item: list[str], *values: str) -> DataFrame:
+    """One row per value column: the report, its item columns joined by ``|``, the column's name and its value."""
+    key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in item])
+    return rows.select(F.lit(report).alias("report"), key.alias("item"), F.inline(F.array(*[
+        F.struct(F.lit(v).alias("measure"), F.col(v).cast("double").alias("value")) for v in values])))
+
+
+def cohort_months_from(snapshot: DataFrame) -> DataFrame:
+    """Activation by sign-up month. The section names months alone, each the latest before the refresh."""
+    made = F.to_date(_section(snapshot, "generatedAt").select(F.substring("payload", 2, 10)).scalar())
+    this_year = F.try_to_date(F.concat_ws(" ", "label", F.year(made).cast("string")), "MMM yyyy")
+    month = F.when(this_year > made, F.add_months(this_year, -12)).otherwise(this_year)
+    return label_values(snapshot, "cohort").select(month.alias("month"), F.col("value").alias("pct"))
+
+
+def stores_from(snapshot: DataFrame) -> DataFrame:
+    """Rated reviews, their mean and their stars for each store, with the carried all-time figures."""
+    stars = star_distribution_from(snapshot).groupBy("store").agg(
+        F.sum("n").alias("reviews"), *[F.sum(F.when(F.col("stars") == k, F.col("n"))).alias(f"d{k}") for k in range(1, 6)])
+    number = lambda path: P.json_number(snapshot, "stores", path).try_cast("double")
+    play = F.col("store") == "play"
+    return stars.select("*", F.when(play, number("$.play.ratingLast7d")).otherwise(number("$.ios.rating")).alias("rating"),
+                        F.when(play, number("$.play.ratingAllTime")).alias("rating_all_time"), F.when(play, number("$.play.reviewsAllTime")).alias("reviews_all_time"))
+
+
+def measures(snapshot: DataFrame) -> DataFrame:
+    """Every number the dashboard draws from one snapshot, as ``(report, item, measure, value)``."""
+    daily = daily_series(snapshot)
+    ranked = lambda rows, *renamed: rows.withColumn("rank", F.col("pos") + 1).withColumnsRenamed(dict(renamed))
+    weeks = _tuples(snapshot, "stickiness", "$.series").select(F.get("t", 0).alias("week_end"), F.get("t", 1).try_cast("double").alias("dau_mau"))
+    countries = ranked(label_values(snapshot, "geo", "$.countries_pct"), ("label", "country"), ("value", "pct")).where("rank <= 12")
+    parts = [
+        _measures("kpi_cards", kpi_cards_from(snapshot), ["metric"], "value"),
+        _measures("daily_activity", daily, ["day"], "dau", "checkins"),
+        _measures("series_peak", P.series_peak(daily), ["series", "day"], "value"),
+        _measures("stacked_series", R.stacked_series(signups_series(snapshot)), ["day", "series"], "value", "stacked"),
+        _measures("cohort_activation", cohort_months_from(snapshot), ["month"], "pct"),
+        _measures("provider_panel", label_values(snapshot, "activationByType").withColumnRenamed("value", "pct"), ["label"], "pct"),
+        _measures("leak_split", leak_from(snapshot).withColumnRenamed("value", "n"), ["label"], "n", "pct"),
+        _measures("outcome_counts", ranked(shares(label_values(snapshot, "outcomes")), ("value", "n")), ["rank", "label"], "n", "pct"),
+        _measures("cohort_retention", retention_from(snapshot), ["cohort_week"], "d1", "d7", "d30"),
+        _measures("stickiness_series", weeks, ["week_end"], "dau_mau"),
+        _measures("top_countries", countries, ["rank", "country"], "pct"),
+        _measures("category_quality", engagement_from(snapshot), ["category"], "on_time_pct"),
+        _measures("streak_histogram", streaks_from(snapshot), ["label"], "users"),
+        _measures("commits_per_repo", ranked(label_values(snapshot, "github", "$.perRepo"), ("value", "n")), ["rank", "label"], "n"),
+        _measures("calendar_cells", R.calendar_cells(day_counts(snapshot, "github", "$.daily")), ["day"], "n", "intensity"),
+        _measures("reach_calendar", R.calendar_cells(day_counts(snapshot, "reachoutHistory", "$.byDay")), ["day"], "n", "intensity"),
+        _measures("stores_section", stores_from(snapshot), ["store"], "reviews", "rating", "d1", "d2", "d3", "d4", "d5", "rating_all_time", "reviews_all_time"),
+        _measures("vitals_percent", vitals_from(snapshot), ["day"], "crash_pct", "anr_pct"),
+        _measures("review_feed", review_feed_from(snapshot), ["store", "rank"], "rating"),
+        *[_measures(name, label_values(snapshot, name).withColumnRenamed("value", "n"), ["label"], "n") for name in ("reviews", "funnel", "reachout")],
+    ]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def refreshed_measures(spark: SparkSession, location: str, as_of=AS_OF, key: bytes | None = None,
+                       store: str | None = None) -> DataFrame:
+    """Refresh every section at ``as_of``, then read all the dashboard's numbers from what that published."""
+    store = store or run_dir(spark, "dashboard")
+    scheduled_refresh(spark, location, as_of, key, store=store)
+    return measures(open_run(spark, latest_run(spark, store), key))
+
+
 def dashboard_report(spark: SparkSession, location: str, key: bytes | None = None,
                      store: str | None = None) -> DataFrame:
     """Open the published snapshot and build every dashboard table.

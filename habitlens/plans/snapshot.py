@@ -22,6 +22,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,7 @@ from habitlens.sources.snapshot import (
     empty_snapshot, latest_run, next_run, open_run, open_snapshot, read_snapshot, write_snapshot)
 from habitlens.sources.snapshot import seal_rows as seal
 from habitlens.sources.snapshot import unseal_rows as unseal
-from habitlens.sources.tables import CATALOG, Tables, table_path
+from habitlens.sources.tables import CATALOG, SCHEMAS, Tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -455,6 +456,26 @@ def scheduled_refresh(spark: SparkSession, location: str, as_of=AS_OF, key: byte
                     available, work, store)
 
 
+# Refreshes on three days in a row, with the tables that were out of reach on each.
+DAILY_RUNS = (("2026-06-09 12:00:00", ()), ("2026-06-10 12:00:00", ("commit_pages", "play_review_pages")),
+              ("2026-06-11 12:00:00", ("activity_logs", "sheet_rows")))
+
+
+def refresh_sequence(spark: SparkSession, location: str, runs=DAILY_RUNS, key: bytes | None = None,
+                     store: str | None = None) -> DataFrame:
+    """Refresh once for each ``(as_of, missing tables)``, every time from what the run before published.
+
+    Returns every run's snapshot: run (from 1), section, refreshed_at, carried and payload.
+    """
+    store, found = store or run_dir(spark, "refresh_sequence"), []
+    for number, (as_of, missing) in enumerate(runs, 1):
+        manifest = scheduled_refresh(spark, location, as_of, key, available=set(SCHEMAS) - set(missing), store=store)
+        published = open_run(spark, latest_run(spark, store), key)
+        found.append(published.join(manifest.select("section", "carried"), "section").select(
+            F.lit(number).alias("run"), "section", "refreshed_at", "carried", "payload"))
+    return reduce(DataFrame.unionAll, found)
+
+
 def publish_snapshot(spark: SparkSession, location: str, key: bytes | None = None,
                      work: str | None = None, store: str | None = None) -> DataFrame:
     """Publish the stored snapshot sections (sealed with ``key``, else plain JSON).

@@ -10,6 +10,7 @@ Catalyst prune everything else at the scan.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -148,33 +149,50 @@ def _footer_problem(path: str, expected: T.StructType, name: str) -> str | None:
         return f"{exc} in {path}"
 
 
+# Part files already checked by this process. They never change once written, so a job that
+# reads the same tables again, or a table with new files, only pays for what is new.
+_CHECKED: set[int] = set()
+
+
 def check_part_files(raw: DataFrame, expected: T.StructType, name: str) -> None:
     """Raise :class:`SchemaMismatch` if any part file lacks a column or stores another type.
 
     Spark takes a table's schema from one part file and fills what others lack with NULLs.
-    The tasks of a small job read the footers of all of them, no data.
+    The tasks of a small job read the footers of all files not seen before, no data. Storage
+    that only Spark can open is checked through Spark, several files at a time.
     """
     files = raw.inputFiles()
     if len(files) < 2:
         return
-    spark = raw.sparkSession
-    try:
-        FileSystem.from_uri(files[0].replace("s3a://", "s3://", 1))
-    except pa.ArrowException:  # storage that only Spark can open
-        for path in files:
-            own = [f for f in expected.fields if f"/{f.name}=" not in path]
-            check_schema(spark.read.parquet(path).schema, T.StructType(own), f"{name} in {path}")
+    mark = {path: hash((path, expected.json())) for path in files}
+    files = [path for path in files if mark[path] not in _CHECKED]
+    if not files:
         return
+    spark = raw.sparkSession
 
     def problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_footer_problem(path, expected, name) for path in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_pydict({"problem": pa.array([x for x in found if x], pa.string())})
 
-    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(-(-len(files) // 100))
-    wrong = paths.mapInArrow(problems, "problem string").take(1)
-    if wrong:
-        raise SchemaMismatch(wrong[0].problem)
+    def through_spark(path: str) -> None:
+        own = [f for f in expected.fields if f"/{f.name}=" not in path]
+        check_schema(spark.read.parquet(path).schema, T.StructType(own), f"{name} in {path}")
+
+    try:
+        FileSystem.from_uri(files[0].replace("s3a://", "s3://", 1))
+        opens = True
+    except (pa.ArrowException, OSError):  # an unknown scheme, or HDFS without its native library
+        opens = False
+    if opens:
+        paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(-(-len(files) // 100))
+        wrong = paths.mapInArrow(problems, "problem string").take(1)
+        if wrong:
+            raise SchemaMismatch(wrong[0].problem)
+    else:
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(through_spark, files))
+    _CHECKED.update(mark[path] for path in files)
 
 
 def table_path(location: str, name: str) -> str:
@@ -220,6 +238,8 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str | None
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     if partition_column:
+        if lower is None or upper is None:
+            raise ValueError(f"reading {table} by ranges of {partition_column} needs its lower and upper bound")
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower)).option("upperBound", str(upper))
                   .option("numPartitions", str(num_partitions or 1)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from habitlens.functions.expressions import provider_of
 from habitlens.plans import snapshot
 from habitlens.sources import snapshot as SS
+from habitlens.sources import tables
 from habitlens.sources.tables import STREAKS, SchemaMismatch, read_table
 from habitlens.streaming.jobs import stream_table
 from tests.conftest import data_dir
@@ -57,3 +58,31 @@ def test_partition_columns_need_not_be_in_the_files(spark, tmp_path):
     logs = read_table(spark, data_dir("sf0.001"), "activity_logs").where("activity_date >= '2026-06-01'")
     logs.write.partitionBy("activity_date").parquet(f"{tmp_path}/activity_logs.parquet")
     assert read_table(spark, str(tmp_path), "activity_logs").exceptAll(logs).count() == 0
+
+
+def test_each_file_is_checked_once_on_any_storage(spark, tmp_path, monkeypatch):
+    streaks = read_table(spark, data_dir("sf0.001"), "streaks")
+    path = f"{tmp_path}/streaks.parquet"
+    land = lambda rows: rows.coalesce(1).write.mode("append").parquet(path)
+    asked = []
+
+    class OnlySpark:
+        @staticmethod
+        def from_uri(uri):
+            asked.append(uri)
+            raise OSError("native library missing")
+
+    monkeypatch.setattr(tables, "FileSystem", OnlySpark)
+    for _ in range(2):
+        land(streaks)
+    for _ in range(3):
+        assert read_table(spark, str(tmp_path), "streaks").count() == 2 * streaks.count()
+    assert len(asked) == 1
+    land(streaks.drop("longest_streak"))
+    with pytest.raises(SchemaMismatch, match="longest_streak"):
+        read_table(spark, str(tmp_path), "streaks")
+
+
+def test_ranges_without_bounds_are_refused(spark):
+    with pytest.raises(ValueError, match="bound"):
+        tables.read_jdbc_table(spark, "jdbc:none", "users", partition_column="id", num_partitions=4)

@@ -33,6 +33,7 @@ from habitlens.operators import feeds as FD
 from habitlens.sources import feeds as S
 from habitlens.sources.tables import SCHEMAS, check_part_files, check_schema, table_path
 from habitlens.streaming.folded import FoldedTable, OwnFolders
+from habitlens.streaming.monthly import MonthlyLog
 
 DAILY_SCHEMA = "day date, dau bigint, checkins bigint"
 DAY_COUNTS_SCHEMA = "day string, n bigint"
@@ -123,6 +124,13 @@ def ingest_logs(stream: DataFrame, out: str, checkpoint: str, once: bool = True)
     return w.start()
 
 
+def append_stream(stream: DataFrame, log: MonthlyLog, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append every streamed row to ``log``, whose finished months can be compacted at any time."""
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(log.append)
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """The stored log table written by :func:`ingest_logs` (committed files only)."""
     return spark.read.schema(SCHEMAS["activity_logs"]).parquet(out)

@@ -63,36 +63,52 @@ class Classifier:
         return 1 / (1 + np.exp(-total))
 
 
-def fit_positive_unlabelled(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, most_features: int = 4096,
+def _distinct_features(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature of each document once, with the document's number."""
+    keys, doc = features(data, ends)
+    order = np.lexsort((keys, doc))
+    keys, doc = keys[order], doc[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
+    return keys[new], doc[new]
+
+
+def choose_features(sample: DataFrame, toxic: int, other: int, most: int = 4096) -> np.ndarray:
+    """The sorted hashes of what toxic texts hold clearly more often than others do.
+
+    ``sample`` has role (1 for toxic) and text. Tasks count the features; only the chosen
+    ones reach the driver.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for role, data, ends in slices(batches):
+            keys, doc = _distinct_features(data, ends)
+            own, where = np.unique(keys, return_inverse=True)
+            seen = np.bincount(where, role.to_numpy()[doc], len(own)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(seen), pa.array(np.bincount(where, minlength=len(own)) - seen)], ["key", "seen", "base"])
+
+    counts = sample.mapInArrow(count, "key long, seen long, base long").groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("base").alias("base")) \
+        .where("seen > 0").persist()
+    try:
+        # With so many features, chance alone makes some of them look frequent.
+        luck = np.log(max(1, counts.count())) / 2
+        gain = F.col("seen") * F.log(F.col("seen") / toxic * (other + 1) / (F.col("base") + 0.5)) - float(luck)
+        best = counts.where(F.col("seen") >= max(2, toxic // 500)).select("key", gain.alias("gain")).where("gain > 0").orderBy(F.desc("gain"), "key").limit(most)
+        return np.sort(np.array([r.key for r in best.collect()], np.int64).view(np.uint64))
+    finally:
+        counts.unpersist()
+
+
+def fit_positive_unlabelled(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, keys: np.ndarray,
                             steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> Classifier:
     """Minimise the non-negative positive-unlabelled logistic risk with Adam.
 
-    ``toxic`` and ``other`` hold each document's distinct feature hashes.
+    ``toxic`` and ``other`` hold, for each document, which of the features ``keys`` it has.
     """
     start = np.log(prior / (1 - prior))
-    if not toxic or not other:
+    if not toxic or not other or not len(keys):
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), float(start))
-    keys, seen = np.unique(np.concatenate(toxic), return_counts=True)
-    distinct, often = len(keys), seen >= max(2, len(toxic) // 500)
-    keys, seen = keys[often], seen[often]
-    rest = np.concatenate(other)
-    at = np.searchsorted(keys, rest).clip(0, max(0, len(keys) - 1))
-    base = np.bincount(at[keys[at] == rest], minlength=len(keys)) if len(keys) else np.zeros(0)
-    share, base = seen / len(toxic), (base + 0.5) / (len(other) + 1)
-    # With so many features, chance alone makes some of them look frequent.
-    gain = np.maximum(0, seen * np.log(share / base) - np.log(distinct) / 2)
-    best = np.sort(np.argsort(-gain, kind="stable")[:min(most_features, int((gain > 0).sum()))])
-    keys = keys[best]
-    if not len(keys):
-        return Classifier(keys, np.zeros(0), float(start))
-
-    def rows(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
-        doc, own = np.repeat(np.arange(len(docs)), [len(x) for x in docs]), np.concatenate(docs)
-        at = np.searchsorted(keys, own).clip(0, len(keys) - 1)
-        hit = keys[at] == own
-        return doc[hit], at[hit], len(docs)
-
-    groups = rows(toxic), rows(other)
+    groups = [(np.repeat(np.arange(len(docs)), [len(x) for x in docs]), np.concatenate(docs), len(docs)) for docs in (toxic, other)]
     w = np.zeros(len(keys) + 1)
     w[-1], m, v = start, np.zeros_like(w), np.zeros_like(w)
     sigmoid = lambda x: 1 / (1 + np.exp(-x))
@@ -120,25 +136,28 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000, most_other
     The class prior is the toxic share of all labels. NULL labels are ignored.
     """
     share = labels.agg(F.avg(F.col("toxic").cast("int").cast("double"))).first()[0]
+    prior = min(0.9, max(0.001, share or 0.001))
     draw = lambda rows, n, role: rows.select("doc_id").where("doc_id IS NOT NULL").distinct() \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).withColumn("role", F.lit(role))
     wanted = draw(labels.where("toxic = 1"), most_toxic, 1).unionAll(draw(docs, most_other, 0))
+    # At most as many ids as the two limits allow, so they fit in a literal table.
+    ids = docs.sparkSession.createDataFrame(wanted.toArrow())
+    sample = docs.join(F.broadcast(ids), "doc_id").select("role", F.col("text").cast("string").alias("text"))
+    size = dict(sample.groupBy("role").count().collect())
+    keys = choose_features(sample, size.get(1, 0), size.get(0, 0)) if size.get(1) else np.zeros(0, np.uint64)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for role, data, ends in slices(batches):
-            keys, doc = features(data, ends)
-            order = np.lexsort((keys, doc))
-            keys, doc = keys[order], doc[order]
-            new = np.ones(len(keys), bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
-            keys, at = keys[new], np.searchsorted(doc[new], np.arange(len(ends) + 1))
-            yield pa.RecordBatch.from_arrays([role, pa.array([keys[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())], ["role", "keys"])
-
-    sample: tuple[list, list] = [], []
-    for role, keys in docs.join(F.broadcast(wanted), "doc_id").select("role", F.col("text").cast("string")) \
-            .mapInArrow(read, "role int, keys binary").collect():
-        sample[role].append(np.frombuffer(keys, np.uint64))
-    return fit_positive_unlabelled(sample[1], sample[0], min(0.9, max(0.001, share or 0.001)))
+            own, doc = _distinct_features(data, ends)
+            at = np.searchsorted(keys, own).clip(0, max(0, len(keys) - 1))
+            hit = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+            at, edge = at[hit].astype(np.uint32), np.searchsorted(doc[hit], np.arange(len(ends) + 1))
+            yield pa.RecordBatch.from_arrays([role, pa.array([at[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary())], ["role", "held"])
+
+    known: tuple[list, list] = [], []
+    for row in sample.mapInArrow(read, "role int, held binary").toArrow().to_pylist():
+        known[row["role"]].append(np.frombuffer(row["held"], np.uint32))
+    return fit_positive_unlabelled(known[1], known[0], prior, keys)
 
 
 def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -37,7 +37,11 @@ def _letters(words: np.ndarray, length: np.ndarray) -> tuple[str, int]:
 
 
 def _owners(pieces: Pieces, window: int) -> np.ndarray:
-    """The first owner of every window that several documents hold."""
+    """The first owner of every window that several documents hold.
+
+    A piece that several documents hold is one phrase for the automaton. A window that also
+    stands in another piece is a phrase of its own, as it may have an earlier owner.
+    """
     start = np.cumsum(pieces.length) - pieces.length
     count = pieces.length - window + 1
     at, piece = ranges(start, count), np.repeat(np.arange(len(count)), count)
@@ -45,17 +49,22 @@ def _owners(pieces: Pieces, window: int) -> np.ndarray:
     order = np.argsort(keys, kind="stable")
     head = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
     least, most = np.minimum.reduceat(pieces.least[piece][order], head), np.maximum.reduceat(pieces.most[piece][order], head)
-    recurs = least < most
+    apart = (np.diff(head, append=len(order)) > 1) & (least < most)
+    one, whole = order[head][apart], np.flatnonzero(pieces.least < pieces.most)
     text, wide = _letters(pieces.items, pieces.length)
     owner = np.full(len(text) // wide, B.NO_ID)
-    if recurs.any():
+    # Windows come last: one that is a whole piece too must keep its own first owner.
+    begin = np.concatenate([start[whole] + whole, at[one] + piece[one]])
+    length = np.concatenate([pieces.length[whole], np.full(len(one), window)])
+    first = np.concatenate([pieces.least[whole], least[apart]])
+    if len(begin):
         automaton = ahocorasick.Automaton()
-        one = order[head][recurs]
-        for a, first in zip(((at[one] + piece[one]) * wide).tolist(), least[recurs].tolist()):
-            automaton.add_word(text[a:a + window * wide], first)
+        for i, (a, b) in enumerate(zip((begin * wide).tolist(), ((begin + length) * wide).tolist())):
+            automaton.add_word(text[a:b], i)
         automaton.make_automaton()
         found = np.fromiter(chain.from_iterable(automaton.iter(text)), np.int64).reshape(-1, 2)
-        owner[(found[:, 0] + 1) // wide - window] = found[:, 1]
+        phrase, windows = found[:, 1], length[found[:, 1]] - window + 1
+        np.minimum.at(owner, ranges((found[:, 0] + 1) // wide - length[phrase], windows), np.repeat(first[phrase], windows))
     return owner[at + piece]
 
 

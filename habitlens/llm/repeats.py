@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame
 from habitlens.llm import blocks as B
 from habitlens.llm.text import Hasher, gram_starts, mix, ranges
 
-_LONGEST_RUN = 32
+# With the windows around it, a run of bytes stays within what the index sorts in four doublings.
+_LONGEST_RUN = 31
+# A bucket's pieces are looked through in this many parts, each small enough for the processor's cache.
+_PARTS = 8
 _STRETCH = 1 << 14
 _MOST_RUNS = 1 << 13
 
@@ -35,6 +38,11 @@ class Pieces:
     most: np.ndarray
 
 
+    def of(self, which: np.ndarray) -> Pieces:
+        start = np.cumsum(self.length) - self.length
+        return Pieces(self.items[ranges(start[which], self.length[which])], self.length[which], self.least[which], self.most[which])
+
+
 @dataclass
 class Runs:
     """Neighbouring windows with one anchor: the first window, their number and the document."""
@@ -148,26 +156,31 @@ def first_owners(stored: DataFrame, items: Callable[[B.Block], tuple[np.ndarray,
             return
         ids, one = block.ids[found.doc[order]], found.keep(order[at])
         least, most, length = np.minimum.reduceat(ids, at), np.maximum.reduceat(ids, at), one.count + width - 1
-        edge = B.by_bucket(one.anchor, buckets)
+        edge = B.by_bucket(one.anchor, buckets * _PARTS)
         for b in range(buckets):
-            own = slice(edge[b], edge[b + 1])
-            if edge[b + 1] > edge[b]:
-                yield b, B.pack(length[own].astype(np.uint16), least[own], most[own], *_brief(row[ranges(one.start[own], length[own])]))
+            inner = edge[b * _PARTS:(b + 1) * _PARTS + 1]
+            own = slice(inner[0], inner[-1])
+            if inner[-1] > inner[0]:
+                yield b, B.pack(np.diff(inner).astype(np.uint32), length[own].astype(np.uint16), least[own], most[own], *_brief(row[ranges(one.start[own], length[own])]))
 
     def answer(sent: list[bytes]) -> list[bytes]:
         parts = [B.unpack(x) for x in sent]
-        length, least, most = (np.concatenate(x) for x in zip(*(p[:3] for p in parts)))
-        row = np.concatenate([_full(p[3:]) for p in parts])
+        part = np.concatenate([np.repeat(np.arange(_PARTS), p[0]) for p in parts])
+        length, least, most = (np.concatenate(x) for x in zip(*(p[1:4] for p in parts)))
+        row = np.concatenate([_full(p[4:]) for p in parts])
         length = length.astype(np.int64)
         start = np.cumsum(length) - length
         order, at = _grouped(Hasher(row)(start, start + length))
         one = order[at]
-        found = owners(Pieces(row[ranges(start[one], length[one])], length[one], np.minimum.reduceat(least[order], at), np.maximum.reduceat(most[order], at)))
-        group = np.empty(len(order), np.int64)
-        group[order] = np.repeat(np.arange(len(at)), np.diff(at, append=len(order)))
         windows = length[one] - width + 1
         begin = np.cumsum(windows) - windows
-        cut = np.cumsum([len(p[0]) for p in parts])
+        least, most, found = np.minimum.reduceat(least[order], at), np.maximum.reduceat(most[order], at), np.empty(int(windows.sum()), np.int64)
+        for own in (np.flatnonzero(part[one] == i) for i in range(_PARTS)):  # equal windows have equal anchors, so they share a part
+            if len(own):
+                found[ranges(begin[own], windows[own])] = owners(Pieces(row[ranges(start[one[own]], length[one[own]])], length[one[own]], least[own], most[own]))
+        group = np.empty(len(order), np.int64)
+        group[order] = np.repeat(np.arange(len(at)), np.diff(at, append=len(order)))
+        cut = np.cumsum([len(p[1]) for p in parts])
         return [B.pack(found[ranges(begin[g], windows[g])]) for g in np.split(group, cut[:-1])]
 
     anchored = B.exchange(stored, send_anchors, shared, folder, "anchors")

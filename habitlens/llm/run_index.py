@@ -117,8 +117,12 @@ class RunIndex:
             size[place], where[place] = match[live], row[live]
         return size, where
 
-    def least(self, value: np.ndarray) -> np.ndarray:
-        """For each row, the smallest value among texts that share ``window`` symbols with it."""
-        of_text = np.repeat(np.arange(len(self.begin)), np.diff(self.begin, append=len(self.rows)))[self.rows]
-        least = np.minimum.reduceat(value[of_text], self.head)
-        return np.repeat(least, np.diff(self.head, append=len(self.rows)))
+    def group_of(self, row: np.ndarray) -> np.ndarray:
+        """The number of each row's group: the rows that share ``window`` symbols."""
+        return np.searchsorted(self.head, row, "right") - 1
+
+    def window_groups(self) -> np.ndarray:
+        """The group of the text from each position on."""
+        out = np.empty(len(self.rows), np.int64)
+        out[self.rows] = np.repeat(np.arange(len(self.head)), np.diff(self.head, append=len(self.rows)))
+        return out

@@ -15,11 +15,40 @@ from habitlens.llm.text import ranges
 
 
 def _owners(pieces: Pieces, window: int) -> np.ndarray:
-    """The first owner of every window of every piece, by streaming the pieces through their index."""
-    index = RunIndex(pieces.items, pieces.length, window)
-    size, row = index.stream(pieces.items, pieces.length)
-    at = ranges(np.cumsum(pieces.length) - pieces.length, pieces.length - window + 1)
-    return np.where(size[at] >= window, index.least(pieces.least)[row[at]], B.NO_ID)
+    """The first owner of every window of every piece.
+
+    Pieces that several documents hold are indexed, and those of a single document are streamed
+    through the index. Where a streamed window matches, its owner counts for the indexed ones
+    too. What matches nowhere can only recur among the single pieces, which get an index last.
+    """
+    count = pieces.length - window + 1
+    begin = np.cumsum(count) - count
+    owner = np.full(int(count.sum()), B.NO_ID)
+
+    def settle(texts: np.ndarray, streamed: np.ndarray) -> np.ndarray:
+        """Index ``texts``, stream the others, and return those of them with a window that matched nowhere."""
+        if not len(texts):
+            return streamed
+        own, rest = pieces.of(texts), pieces.of(streamed)
+        index = RunIndex(own.items, own.length, window)
+        first = np.full(len(index.head), B.NO_ID)
+        held = index.window_groups()[ranges(index.begin, count[texts])]
+        np.minimum.at(first, held, np.repeat(own.least, count[texts]))
+        if len(streamed):
+            size, row = index.stream(rest.items, rest.length)
+            at = ranges(np.cumsum(rest.length) - rest.length, count[streamed])
+            known = size[at] >= window
+            met = index.group_of(row[at][known])
+            np.minimum.at(first, met, np.repeat(rest.least, count[streamed])[known])
+            owner[ranges(begin[streamed], count[streamed])[known]] = first[met]
+            streamed = streamed[np.add.reduceat(~known, np.cumsum(count[streamed]) - count[streamed]) > 0]
+        mine = ranges(begin[texts], count[texts])
+        owner[mine] = np.minimum(owner[mine], first[held])
+        return streamed
+
+    shared = pieces.least < pieces.most
+    settle(settle(np.flatnonzero(shared), np.flatnonzero(~shared)), np.zeros(0, np.int64))
+    return owner
 
 
 def remove_repeats(docs: DataFrame, folder: str, window: int = 50) -> DataFrame:

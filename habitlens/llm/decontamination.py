@@ -87,7 +87,7 @@ def near_matches(docs: DataFrame, pairs: DataFrame, distance: int) -> DataFrame:
     broadcast. Returns doc_id, pair_id and the positions of both terms. Each posting meets only
     those of its own stretch of text and of the next.
     """
-    tokens = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_words(F.lower("text"))).alias("pos", "term"))
+    tokens = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_words(F.translate("text", _UPPER, _LOWER))).alias("pos", "term"))
     side = lambda name: tokens.join(F.broadcast(pairs.select("pair_id", F.col(name).alias("term"))), "term").select("doc_id", "text_hash", "pair_id", F.col("pos").alias(name))
     cell = F.floor(F.col("first") / (distance + 1))
     first = side("first").withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
@@ -108,6 +108,6 @@ def contamination(docs: DataFrame, items: DataFrame, folder: str, length: int =
     hit = found.select("text_hash", "item_id").distinct().groupBy("text_hash").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids")).join(covered, "text_hash")
     hit.write.parquet(f"{folder}/hits")
     text = F.col("text").cast("string")
-    return docs.withColumn("text_hash", F.xxhash64(text)).join(docs.sparkSession.read.parquet(f"{folder}/hits"), "text_hash", "left").select(
-        *[F.col(f"`{c}`") for c in docs.columns], _count(_words(text)).cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(text).alias("text_hash"), _count(_words(text)).cast("long").alias("n_words"))
+    return own.join(docs.sparkSession.read.parquet(f"{folder}/hits"), "text_hash", "left").select(
+        "row.*", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))

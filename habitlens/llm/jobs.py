@@ -50,8 +50,13 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, location: str, tokenizer: str | None = None) -> DataFrame:
-    """Every document cut into training sequences of at most 2048 tokens, with a checksum per piece."""
-    pieces = packing.pack_documents(_table(spark, location, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Every document cut into training sequences of at most 2048 tokens, with a checksum per piece.
+
+    ``tokenizer`` is the path of a vocabulary without its endings, ``.tiktoken`` for the ranks
+    and ``.json`` for the added tokens.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    pieces = packing.pack_documents(_table(spark, location, "documents"), f"{tokenizer}.tiktoken", added=packing.added_tokens(f"{tokenizer}.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -3,7 +3,8 @@
 Four kinds have a fixed form: mail addresses, IP addresses, card numbers and phone
 numbers. Secrets have none. Whatever is assigned to a word like "password" is one, and so
 is a string with the prefix of a known kind of key. Beyond those, a generous pattern
-proposes every long unbroken string, and boosted trees judge it by its make-up. They learn
+proposes every long unbroken string and every bare word after such a word and a colon, and
+boosted trees judge them by their make-up. They learn
 from the strings known to be secrets but don't see the word before them, so they also find
 secrets without one.
 """
@@ -74,9 +75,12 @@ def _candidates(text: Column) -> Column:
 
 
 def _assigned(text: Column) -> Column:
-    """What follows a keyword, of any length and make-up."""
+    """What follows a keyword, of any length and make-up. ``plain`` marks a bare word after a colon, as in prose or a type hint."""
     def value(s: Column) -> Column:
-        return F.struct((s["start"] + F.length(F.regexp_extract(s["value"], "^" + _KEYWORD, 0))).alias("start"), s["stop"].alias("stop"))
+        sign = F.regexp_extract(s["value"], "^" + _KEYWORD, 0)
+        own = F.substr(s["value"], F.length(sign) + 1, F.length(s["value"]))
+        return F.struct((s["start"] + F.length(sign)).alias("start"), s["stop"].alias("stop"), own.alias("value"), F.right(sign, F.lit(24)).alias("before"),
+                        (sign.rlike(r":[ \t]*$") & own.rlike(r"^\p{L}+$")).alias("plain"))
 
     return F.transform(_matches(text, _ASSIGNED, text.rlike(_KEYWORD)), value)
 
@@ -132,20 +136,22 @@ def find_spans(docs: DataFrame, secret: str | None) -> DataFrame:
     """Add ``spans`` to ``docs``: kind, start and stop (code points, end exclusive), in order.
 
     ``secret`` is what ``train`` returned; without it, only secrets with a keyword or a known
-    prefix are found. Those may overlap spans of fixed form, as these may each other; other
+    prefix are found, and no bare words after a colon. Those may overlap spans of fixed form, as these may each other; other
     secrets that do are left out. NULL and empty texts have no spans. Other columns are kept; a column named spans is replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.drop("spans")
     ranked = lambda spans, kind: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), s["stop"].alias("stop")))
-    found = docs.withColumn("_fixed", F.concat(*[ranked(spans, kind) for kind, spans in fixed_spans(text).items()]))
-    shape = F.expr(f"transform(_strings, c -> struct(c.start, c.stop, c.value RLIKE '{_PREFIX}' AS known, " + ", ".join(f"double({sql}) AS {name}" for name, sql in _FEATURES.items()) + "))")
-    found = found.withColumn("_assigned", _assigned(text)).withColumn("_strings", _candidates(text)).withColumn("_strings", shape)
+    shape = lambda spans, known: F.expr(f"transform({spans}, c -> struct(c.start, c.stop, {known} AS known, " + ", ".join(f"double({sql}) AS {name}" for name, sql in _FEATURES.items()) + "))")
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.concat(*[ranked(spans, kind) for kind, spans in fixed_spans(text).items()]).alias("fixed"),
+                        _assigned(text).alias("assigned"), _candidates(text).alias("strings"))
+    found = found.withColumn("assigned", shape("assigned", "NOT c.plain")).withColumn("strings", shape("strings", f"c.value RLIKE '{_PREFIX}'"))
+    found = found.withColumn("assigned", F.expr(f"filter(assigned, f -> f.known OR {secret or 'false'})"))
     apart = "NOT exists({}, b -> b.start < f.stop AND f.start < b.stop)"
-    free = F.expr(f"filter(_strings, f -> {apart.format('_assigned')} AND (f.known OR {secret or 'false'} AND {apart.format('_fixed')}))")
-    named = F.transform(F.array_sort(F.concat("_fixed", ranked(F.col("_assigned"), "secret"), ranked(free, "secret"))), lambda s: F.struct(
+    free = F.expr(f"filter(strings, f -> {apart.format('assigned')} AND (f.known OR {secret or 'false'} AND {apart.format('fixed')}))")
+    named = F.transform(F.array_sort(F.concat("fixed", ranked(F.col("assigned"), "secret"), ranked(free, "secret"))), lambda s: F.struct(
         F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
-    return found.withColumn("spans", named).drop("_fixed", "_assigned", "_strings")
+    return found.select("row.*", named.alias("spans"))
 
 
 def mask(docs: DataFrame) -> DataFrame:

@@ -73,8 +73,8 @@ def phrase_deduplicated(spark: SparkSession, location: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
-    """Eight shards of near equal bytes with copies kept together."""
-    placed = sharding.assign_shards(_table(spark, location, "documents"), run_dir(spark, "sharding"))
+    """Eight shards of near equal bytes with copies kept together, and documents of one source as far as they fit."""
+    placed = sharding.assign_shards(_table(spark, location, "documents"), run_dir(spark, "sharding"), link="source")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 

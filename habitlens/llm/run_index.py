@@ -55,6 +55,9 @@ class RunIndex:
         same = same[self.rows]
         self.head = np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]]))
 
+    def _transform(self) -> None:
+        """The runs of the Burrows-Wheeler transform, needed only for matching."""
+        n = len(self.rows)
         before = self.text[self.rows - 1]
         before[self.rows == 0] = 0
         new = np.concatenate([[True], before[1:] != before[:-1]])
@@ -87,6 +90,7 @@ class RunIndex:
     def stream(self, items: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Matching statistics: for each place of each pattern, how much of the pattern from there on
         (``window`` at most) occurs in one of the texts, and a row of the index where it does."""
+        self._transform()
         start = np.cumsum(length) - length
         size, where = np.zeros(len(items), np.int64), np.zeros(len(items), np.int64)
         live = np.argsort(-length, kind="stable")

@@ -3,8 +3,8 @@
 Equal texts form one node, so copies move together. Nodes that share a link, such as a
 common source, are neighbours. Each starts on a shard of its own choice; then, round by
 round, nodes move to the shard that holds most of their neighbours, as far as that shard
-has room. A round that doesn't lower the number of cut links is taken back and ends the
-moves. Last, whole nodes change shards to even out what is left of the sizes.
+has room. Rounds end when they no longer lower the number of cut links much; one that raises
+it is taken back. Last, whole nodes change shards to even out what is left of the sizes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 _BINS = 1024
 # Shards may grow this far beyond an even share while nodes move.
 _ROOM = 1.02
+# Rounds end once one leaves more than this share of the links that were cut before it.
+_GAIN = 0.97
 
 
 def _places(bins: list, shards: int) -> list[tuple[int, int, int]]:
@@ -46,7 +48,7 @@ def propagate(nodes: DataFrame, links: DataFrame, folder: str, shards: int, roun
         if cuts and cut >= cuts[-1]:
             return before, cuts
         cuts.append(cut)
-        if not cut or number == rounds:
+        if not cut or number == rounds or len(cuts) > 1 and cut > _GAIN * cuts[-2]:
             return nodes, cuts
         near = links.join(held, "link").groupBy("node").agg(*[F.sum(c).alias(c) for c in columns], F.count("*").alias("own"))
         score = F.array(*[F.col(c) - F.when(F.col("shard") == k, F.col("own")).otherwise(0) for k, c in enumerate(columns)])

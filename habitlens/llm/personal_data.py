@@ -4,9 +4,8 @@ Four kinds have a fixed form: mail addresses, IP addresses, card numbers and pho
 numbers. Secrets have none. Whatever is assigned to a word like "password" is one, and so
 is a string with the prefix of a known kind of key. Beyond those, a generous pattern
 proposes every long unbroken string and every bare word after such a word and a colon, and
-boosted trees judge them by their make-up. They learn
-from the strings known to be secrets but don't see the word before them, so they also find
-secrets without one.
+boosted trees judge them by their make-up. They learn from the strings known to be secrets
+but don't see the word before them, so they also find secrets without one.
 """
 
 from __future__ import annotations

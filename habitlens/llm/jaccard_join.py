@@ -1,23 +1,26 @@
 """Joining near-duplicate documents by the Jaccard distance of their word shingles, exactly.
 
 Documents with equal shingle sets are one point. Points that may be close share a rare
-shingle; the point with the smallest key among those becomes their pivot, and the points
-around a pivot are its region. A point lies in the region of every pivot it may be close
-to, so no pair is lost at a border. One distance per point and region links most copies
-to their pivot. Two points whose distances to it differ by more than the limit can't match
-(triangle inequality), and two that links already connect need no link of their own. Any
-other two points are still compared, linked or not, as each point left becomes a pivot in
-turn. Regions that fit a task are finished there; of larger ones that a pivot hardly thins
-out, each two parts meet in a task.
+shingle and have sets of similar size; those that do are a region. Regions that fit a task
+are joined there, pivot by pivot. In a larger one some points become pivots, and each
+other point goes to the region of its nearest pivot. It also goes to that of every pivot
+which is farther by at most twice the limit: only there can the nearest pivot of a match be
+(triangle inequality), so no pair is lost at a border. The new regions are joined in the same
+way. Where all points lie so close or so far that pivots don't part them, the region is cut
+into parts, each two of which meet in a task.
+
+Two points whose distances to a pivot differ by more than the limit can't match, and two
+that links already connect need no link of their own. Any other two points are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitlens.llm import blocks as B
@@ -25,6 +28,7 @@ from habitlens.llm.text import LOWER, Hasher, find_words, gram_starts, grams, mi
 
 
 _TASK_POINTS, _TASK_SHINGLES = 8192, 3_000_000
+_PIVOTS = 8
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,16 +153,59 @@ def _sized(members: DataFrame) -> DataFrame:
     return members.groupBy("region").agg(F.count("*").alias("points"), F.greatest(F.count("*") / _TASK_POINTS, F.sum("n") / _TASK_SHINGLES).alias("tasks"))
 
 
+def _members(points: DataFrame, percent: int) -> DataFrame:
+    """Regions of points that may be close (region, key), each named after its smallest key.
+
+    Sets of this similarity differ in size by one band at most, so a region spans two bands.
+    """
+    band = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9))
+    held = points.select("key", band.alias("band"), F.explode("rare").alias("s"))
+    bands = Window.partitionBy("s").orderBy("band")
+    found = held.groupBy("s", "band").agg(F.min("key").alias("least"), F.count("*").alias("n")).select(
+        "s", "band", "least", "n", F.lag("band").over(bands).alias("before"), F.lead(F.struct("band", "least")).over(bands).alias("next"))
+    # A band whose neighbour below is taken has all its own pairs in that region.
+    pairs, alone = F.col("next.band") == F.col("band") + 1, (F.col("n") > 1) & ~F.coalesce(F.col("before") == F.col("band") - 1, F.lit(False))
+    regions = found.where(F.coalesce(pairs, F.lit(False)) | alone).select(
+        "s", F.when(pairs, F.least("least", "next.least")).otherwise(F.col("least")).alias("region"), F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band"))
+    return held.join(regions, ["s", "band"]).select("region", "key").distinct()
+
+
+def _measured(now: DataFrame) -> DataFrame:
+    """The points of each region with what they share (``far``) with some pivots from among them."""
+    first = Window.partitionBy("region").orderBy(F.col("joined") != F.col("key"), F.xxhash64("key"))
+    pivots = now.select("region", "key", "n", "shingles", "joined", F.row_number().over(first).alias("place")).where(F.col("place") <= _PIVOTS) \
+        .groupBy("region").agg(F.sort_array(F.collect_list(F.struct("place", "key", "n", "shingles", "joined"))).alias("pivots"))
+    far = F.transform("pivots", lambda p: F.struct(
+        p["key"].alias("pivot"), p["joined"].alias("joined"), F.size(F.array_intersect("shingles", p["shingles"])).alias("both"), (F.col("n") + p["n"]).alias("sum")))
+    return now.join(pivots, "region").select("region", "key", "n", "shingles", "joined", "points", far.alias("far"))
+
+
+def _divided(near: DataFrame, percent: int) -> DataFrame:
+    """The points of ``near`` that still need comparing, in the regions of their nearest pivots."""
+    distance = "(1 - p.both / (p.sum - p.both))"
+    reach = 2 * (1 - percent / 100) + 1e-9
+    rest = near.where("NOT exists(far, p -> p.pivot = key)").withColumn("nearest", F.expr(f"array_min(transform(far, p -> {distance}))")) \
+        .withColumn("cells", F.expr(f"filter(far, p -> {distance} <= nearest + {reach})")) \
+        .withColumn("joined", F.expr(f"coalesce(get(filter(far, p -> 100 * p.both >= {percent} * (p.sum - p.both)), 0).joined, joined)"))
+    # Where most points lie at a border, one pivot keeps them together.
+    whole = rest.groupBy("region").agg((F.sum(F.size("cells")) > 1.25 * F.max("points")).alias("whole"))
+    cells = rest.join(whole, "region").withColumn("p", F.explode(F.expr("IF(whole, slice(far, 1, 1), cells)"))).select(
+        F.xxhash64("region", "p.pivot").alias("region"), F.expr(f"int(floor(100 * {distance}))").alias("ring"), "key", "n", "shingles", "joined", F.col("points").alias("before"))
+    # A point stays while one that isn't known to be connected with it may be within reach.
+    rings = f"OVER (PARTITION BY region ORDER BY ring RANGE BETWEEN {101 - percent} PRECEDING AND {101 - percent} FOLLOWING)"
+    open_rings = cells.groupBy("region", "ring").agg(F.min("joined").alias("low"), F.max("joined").alias("high")) \
+        .selectExpr("region", "ring", f"min(low) {rings} AS low", f"max(high) {rings} AS high").where("low <> high").select("region", "ring")
+    return cells.join(open_rings, ["region", "ring"]).drop("ring")
+
+
 def links(points: DataFrame, folder: str, percent: int) -> DataFrame:
     """Enough links (a, b) between points of at least this similarity to connect all that are connected.
 
     ``points`` needs key, n, rare and shingles.
     """
     spark = points.sparkSession
-    held = points.select("key", F.explode("rare").alias("s"))
-    pivots = held.groupBy("s").agg(F.min("key").alias("region"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = _stored(held.join(pivots, "s").select("region", "key").distinct().join(points.select("key", "n"), "key"), f"{folder}/members")
-    # parts: 1 for a region that a task can join, 0 for one that gets a pivot first
+    members = _stored(_members(points, percent).join(points.select("key", "n"), "key"), f"{folder}/members")
+    # parts: 1 for a region that a task can join, 0 for one that is divided first
     now = members.join(_sized(members), "region").join(points.select("key", "shingles"), "key") \
         .withColumn("joined", F.col("key")).withColumn("parts", F.expr("int(tasks <= 1)")).drop("tasks")
     now = _stored(now, f"{folder}/region-0")
@@ -173,22 +220,13 @@ def links(points: DataFrame, folder: str, percent: int) -> DataFrame:
         if not now.take(1):
             break
         i += 1
-        pivot = now.groupBy("region").agg(F.min_by(F.struct("key", "n", "shingles", "joined"), F.struct(F.col("joined") != F.col("key"), "key")).alias("p"))
-        both = F.size(F.array_intersect("shingles", "p.shingles"))
-        near = now.join(pivot, "region").where("key <> p.key").withColumn("both", both) \
-            .withColumn("union", F.expr("n + p.n - both")).withColumn("cell", F.expr("int(floor(100 * (1 - both / union)))")) \
-            .withColumn("match", F.expr(f"100 * both >= {percent} * union")).select(
-                "region", "key", "n", "shingles", "points", F.expr("IF(match, p.joined, joined)").alias("joined"), "match", "cell", F.col("p.key").alias("pivot"))
-        near = _stored(near, f"{folder}/distances-{i}")
-        found.append(near.where("match").select(F.col("key").alias("a"), F.col("pivot").alias("b")))
-        # A point stays while one that isn't known to be connected with it may be within reach.
-        reach = f"OVER (PARTITION BY region ORDER BY cell RANGE BETWEEN {101 - percent} PRECEDING AND {101 - percent} FOLLOWING)"
-        cells = near.groupBy("region", "cell").agg(F.min("joined").alias("low"), F.max("joined").alias("high")) \
-            .selectExpr("region", "cell", f"min(low) {reach} AS low", f"max(high) {reach} AS high").where("low <> high").select("region", "cell")
-        near = near.join(F.broadcast(cells), ["region", "cell"]).select("region", "key", "n", "shingles", "joined", F.col("points").alias("before"))
-        # Where a pivot hardly thins out a region, more of them would take too many rounds.
+        near = _stored(_measured(now), f"{folder}/distances-{i}")
+        found.append(near.select("key", F.explode("far").alias("p")).where(f"key <> p.pivot AND 100 * p.both >= {percent} * (p.sum - p.both)")
+                     .select(F.col("key").alias("a"), F.col("p.pivot").alias("b")))
+        cells = _stored(_divided(near, percent), f"{folder}/cells-{i}")
+        # Where pivots hardly thin out a region, more of them would take too many rounds.
         parts = F.expr("CASE WHEN tasks <= 1 THEN 1 WHEN points > 0.75 * before THEN int(ceil(2 * tasks)) ELSE 0 END")
-        now = _stored(near.join(F.broadcast(_sized(near)), "region").withColumn("parts", parts).drop("before", "tasks"), f"{folder}/region-{i}")
+        now = _stored(cells.join(_sized(cells), "region").withColumn("parts", parts).drop("before", "tasks"), f"{folder}/region-{i}")
         B.release(spark)
     out = points.selectExpr("key AS a", "key AS b").limit(0)
     for some in found:

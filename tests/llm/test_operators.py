@@ -297,10 +297,25 @@ def test_rare_secrets_are_learned_from_all_documents(spark):
     word = lambda: "".join(draw.choice("aeioulnrst") for _ in range(20))
     rows = [(i, f"{word()} text " + f"password={key()}" * (i % 100 == 0)) for i in range(4000)] + [(9999, f"plain {key()} here")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = personal_data.find_spans(docs, personal_data.train(docs, 40)).where("size(spans) > 0")
+    found = personal_data.find_spans(docs, personal_data.train(docs)).where("size(spans) > 0")
     assert {r.doc_id for r in found.collect()} == {*range(0, 4000, 100), 9999}
 
 
+def test_secrets_are_learned_from_every_string(spark, monkeypatch):
+    # strings made up for the test, every tenth as a password
+    docs = spark.range(50000).selectExpr("id AS doc_id", "concat(if(id % 10 = 0, 'password=', 'see '), md5(string(id)), ' end') AS text")
+    learned, trees = [], personal_data.GBTClassifier
+
+    class Counted(trees):
+        def fit(self, rows):
+            learned.append(rows.agg({"times": "sum"}).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counted)
+    personal_data.train(docs)
+    assert learned == [docs.where("pmod(xxhash64(md5(string(doc_id))), 2) = 0").count()]
+
+
 @pytest.mark.parametrize("run", [
     lambda d, f: suffix_dedup.remove_repeats(d, f), lambda d, f: phrase_dedup.remove_repeats(d, f), lambda d, f: jaccard_join.near_duplicates(d, f),
     lambda d, f: sharding.assign_shards(d, f), lambda d, f: language_model.score_documents(d, f, held_out=lambda i: False),

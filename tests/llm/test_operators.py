@@ -190,6 +190,21 @@ def test_rule_counts(docs, rows, spark, folder):
     assert found.where("base_failed AND kept").count() == 0 and found.where("kept").count() > 0
 
 
+def test_every_labelled_document_is_learned_from(spark, folder, monkeypatch):
+    docs = spark.range(10600).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id >= 100) AS quality")
+    read, totals = [], quality.ngram_totals
+    monkeypatch.setattr(quality, "ngram_totals", lambda rows: read.append(rows.count()) or totals(rows))
+    assert quality.filter_documents(docs, labels, folder).count() == 10600 and read == [10600, 10500]
+
+
+def test_the_threshold_parts_the_labels_and_spares_the_trusted():
+    cut = lambda trusted, poor: quality.best_threshold(np.arange(4.0), np.array(trusted), np.array(poor))
+    assert cut([0, 1, 500, 500], [90, 5, 5, 0]) == 1.5 and cut([0, 100, 500, 500], [90, 5, 5, 0]) == 0.5
+    assert cut([5, 5, 495, 495], [0, 0, 0, 0]) == 1.5
+    assert cut([0, 0, 0, 0], [1, 1, 1, 1]) == -np.inf
+
+
 def test_toxic_words_are_learned_without_clean_labels(spark):
     draw = random.Random(4)
     rows = [(i, " ".join([f"word{draw.randrange(300)}" for _ in range(30)] + ["vile"] * (i % 8 == 0)), "kept") for i in range(800)]

@@ -215,6 +215,16 @@ def test_toxic_words_are_learned_without_clean_labels(spark):
     assert scored.where("(doc_id % 8 = 0 AND doc_id < 800) <> (score >= 0.5)").count() == 0
 
 
+def test_every_document_teaches_toxicity(spark, monkeypatch):
+    # made up for the test: more documents than one share holds, and a toxic word in one of a hundred
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('word', id % 90, ' then', id % 70, if(id % 100 = 0, ' vile', '')) AS text").repartition(3)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 100 = 0) AS toxic")
+    counted, choose = [], toxicity.choose_features
+    monkeypatch.setattr(toxicity, "choose_features", lambda *given: counted.append(given[2:4]) or choose(*given))
+    scored = toxicity.score_documents(docs, toxicity.train(docs, labels, share_size=2000, least_toxic=60))
+    assert counted == [(90, 9000)] and scored.where("(doc_id % 100 = 0) <> (score >= 0.5)").count() == 0
+
+
 def test_shards_are_even_and_slots_gapless(docs, folder):
     found = sharding.assign_shards(docs, folder, shards=4).toPandas()
     assert len(found) == docs.count()

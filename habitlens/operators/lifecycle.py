@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from habitlens.functions.expressions import MICROS_PER_HOUR, monday_of, pct, provider_of, utc_day, utc_today, week_monday
 from habitlens.operators import product as P
+from habitlens.session import tasks_for
 
 
 def growth_accounting(logs: DataFrame, as_of) -> DataFrame:
@@ -92,10 +93,14 @@ def streak_vs_activity(streaks: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def split_known_users(logs: DataFrame, users: DataFrame, auth: DataFrame) -> DataFrame:
-    """Every check-in once, with ``known``: whether its user has an account or an identity."""
+    """Every check-in once, with ``known``: whether its user has an account or an identity.
+
+    Only the ids are kept in memory for the join. Check-ins are then dealt by log_id, so no
+    task sorts more than its even part of them.
+    """
     ids = users.select(F.col("id").alias("pid")).unionAll(auth.select(F.col("id").alias("pid"))).distinct()
-    return (logs.dropDuplicates(["log_id"]).join(ids, F.col("user_id") == F.col("pid"), "left")
-            .withColumn("known", F.col("pid").isNotNull()).drop("pid"))
+    marked = logs.join(ids.hint("shuffle_hash"), F.col("user_id") == F.col("pid"), "left").withColumn("known", F.col("pid").isNotNull()).drop("pid")
+    return marked.repartition(tasks_for(logs), "log_id").dropDuplicates(["log_id"])
 
 
 _SPREAD = 16

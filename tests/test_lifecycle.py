@@ -4,6 +4,7 @@ import datetime as dt
 
 from habitlens.operators import lifecycle, reports
 from habitlens.plans import feeds, product
+from habitlens.session import tasks_for
 from habitlens.sources.tables import Tables
 from tests.conftest import data_dir
 from tests.helpers import spark_rows
@@ -54,3 +55,12 @@ def test_clean_and_set_aside_rows_hold_every_check_in_once(spark, tmp_path):
     stored = spark.read.parquet(out)
     assert stored.count() == stored.select("log_id").distinct().count() == logs.select("log_id").distinct().count()
     assert clean.columns == logs.columns and clean.count() == stored.where("known = 'true'").count()
+
+
+def test_check_ins_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    assert tasks_for(spark.range(95), size=10) == 10 and tasks_for(spark.range(0)) == 8
+    monkeypatch.setattr(lifecycle, "tasks_for", lambda rows: tasks_for(rows, 40))
+    logs = spark.range(1000).selectExpr("id % 500 AS log_id", "id % 70 AS user_id", "date_add(DATE '2026-01-01', int(id % 9)) AS activity_date")
+    users = spark.range(50).select("id")
+    clean = lifecycle.split_known_users(logs, users, users)
+    assert clean.rdd.getNumPartitions() == 25 and clean.count() == 500

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from habitlens.functions.expressions import pct, ts_lit, utc_today
+from habitlens.session import tasks_for
 
 RUNS_SCHEMA = "user_id long, first_day date, last_day date"
 
@@ -22,6 +23,15 @@ def day_runs(logs: DataFrame) -> DataFrame:
     return days.select("user_id", F.col("activity_date").alias("first_day"), F.col("activity_date").alias("last_day"))
 
 
+def dealt_day_runs(logs: DataFrame) -> DataFrame:
+    """``day_runs`` of a long log: no task holds more than an even part of it, and each user's runs lie together.
+
+    Repeats go first, dealt by user and day, so a very busy account stays small.
+    """
+    tasks = tasks_for(logs)
+    return day_runs(logs.select("user_id", "activity_date").repartition(tasks, "user_id", "activity_date")).repartition(tasks, "user_id")
+
+
 def merge_runs(runs: DataFrame, missing: int = 0) -> DataFrame:
     """Join a user's runs that overlap, touch or leave at most ``missing`` days between them."""
     order = Window.partitionBy("user_id").orderBy("first_day", "last_day")
@@ -52,7 +62,7 @@ def streak_grace(logs: DataFrame, as_of, most: int = 3) -> DataFrame:
     runs, which is far smaller than the log.
     """
     today = F.lit(utc_today(as_of))
-    runs = merge_runs(day_runs(logs.where(F.col("activity_date") <= today)))
+    runs = merge_runs(dealt_day_runs(logs.where(F.col("activity_date") <= today)))
     order = Window.partitionBy("user_id").orderBy("first_day")
     gap = F.datediff("first_day", F.lag("last_day").over(order)) - 1
     runs = runs.select("user_id", "last_day", (F.datediff("last_day", "first_day") + 1).alias("days"), gap.alias("gap"))
@@ -77,7 +87,7 @@ def streak_reminders(users: DataFrame, logs: DataFrame, devices: DataFrame, as_o
     today = utc_today(as_of)
     yesterday = today - _dt.timedelta(days=1)
     known = logs.where(F.col("created_at") <= ts_lit(as_of))
-    runs = merge_runs(day_runs(known)).where((F.col("first_day") <= F.lit(yesterday)) & (F.col("last_day") == F.lit(yesterday)))
+    runs = merge_runs(dealt_day_runs(known)).where((F.col("first_day") <= F.lit(yesterday)) & (F.col("last_day") == F.lit(yesterday)))
     hours = F.floor(F.unix_micros("created_at") / 3_600_000_000).cast("long")
     # One row per user and hour of the calendar first, so a busy account stays small.
     active = known.select("user_id", hours.alias("hour")).distinct()

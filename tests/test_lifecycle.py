@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from habitlens.operators import lifecycle, reports
+from habitlens.operators import lifecycle, reports, streaks
 from habitlens.plans import feeds, product
 from habitlens.session import tasks_for
 from habitlens.sources.tables import Tables
@@ -59,8 +59,11 @@ def test_clean_and_set_aside_rows_hold_every_check_in_once(spark, tmp_path):
 
 def test_check_ins_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     assert tasks_for(spark.range(95), size=10) == 10 and tasks_for(spark.range(0)) == 8
-    monkeypatch.setattr(lifecycle, "tasks_for", lambda rows: tasks_for(rows, 40))
+    for module in (lifecycle, streaks):
+        monkeypatch.setattr(module, "tasks_for", lambda rows: tasks_for(rows, 40))
     logs = spark.range(1000).selectExpr("id % 500 AS log_id", "id % 70 AS user_id", "date_add(DATE '2026-01-01', int(id % 9)) AS activity_date")
     users = spark.range(50).select("id")
     clean = lifecycle.split_known_users(logs, users, users)
     assert clean.rdd.getNumPartitions() == 25 and clean.count() == 500
+    runs = streaks.dealt_day_runs(logs)
+    assert runs.rdd.getNumPartitions() == 25 and runs.count() == 630

@@ -10,6 +10,7 @@ marked them complete, so a stop at any point loses and repeats nothing.
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from habitlens.functions.expressions import to_instant, utc_day
 from habitlens.sources.tables import ACTIVITY_LOGS
 from habitlens.streaming.folded import OwnFolders, complete_folders, folder_of
 
-# Large enough for quick scans, and far above the size at which files are too small.
-FILE_BYTES = 256 << 20
+# Large enough for quick scans, and small enough for one task to sort a file's rows in memory.
+FILE_BYTES = 96 << 20
 
 
 def _month() -> Column:
@@ -108,8 +109,10 @@ class MonthlyLog:
             size = {m: sum(fs.getContentSummary(p).getLength() for p, fs in (folder_of(self.spark, x) for x in own)) for m, own in due.items()}
             files = {m: max(1, -(-n // FILE_BYTES)) for m, n in size.items()}
             rows = self._open([p for own in due.values() for p in own])
-            deal = F.pmod(F.xxhash64("log_id"), F.element_at(F.create_map(*[F.lit(x) for kv in files.items() for x in kv]), _month()))
-            # A task writes one file for each month it holds, however many deals of it.
-            self._write(rows.repartition(sum(files.values()), _month(), deal).sortWithinPartitions(_month(), "created_at"), "merged", max(batches))
+            first = dict(zip(files, accumulate(files.values(), initial=0)))
+            of = lambda numbers: F.element_at(F.create_map(*[F.lit(x) for kv in numbers.items() for x in kv]), _month())
+            # Each file has a task of its own.
+            task = (of(first) + F.pmod(F.xxhash64("log_id", "created_at"), of(files))).cast("int")
+            self._write(rows.repartitionById(sum(files.values()), task).sortWithinPartitions(_month(), "created_at"), "merged", max(batches))
         merged = self._merged()
         self.pending = [f"{self.root}/{name}" for n, (name, months) in batches.items() if all(m in merged and merged[m][0] >= n for m in months)]

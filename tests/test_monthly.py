@@ -5,7 +5,7 @@ import os
 import pytest
 
 from habitlens.sources.tables import Tables
-from habitlens.streaming import jobs
+from habitlens.streaming import jobs, monthly
 from habitlens.streaming.monthly import MonthlyLog
 from tests.conftest import data_dir
 
@@ -48,6 +48,14 @@ def test_closed_months_get_one_file_and_keep_every_row(spark, logs, tmp_path):
     assert same(log.read(), logs.unionAll(late))
 
 
+def test_large_months_get_files_of_even_size(spark, logs, tmp_path, monkeypatch):
+    log = filled(spark, logs, str(tmp_path / "log"), 2)
+    before = {r.month: r.bytes for r in log.files().collect()}
+    monkeypatch.setattr(monthly, "FILE_BYTES", max(before.values()) // 9)
+    log.compact("2026-07-01 00:00:00")
+    assert all(r.files >= before[r.month] / monthly.FILE_BYTES for r in log.files().collect()) and same(log.read(), logs)
+
+
 def test_a_compaction_that_stops_halfway_is_ignored(spark, logs, tmp_path):
     root = str(tmp_path / "log")
     filled(spark, logs, root, 3)

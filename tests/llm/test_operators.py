@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from habitlens.llm import (blocks, decontamination, jaccard_join, language_model, packing, personal_data, phrase_dedup, quality, repeats,
+from habitlens.llm import (blocks, decontamination, jaccard_join, language_model, lookup, packing, personal_data, phrase_dedup, quality, repeats,
                            sharding, suffix_dedup, toxicity)
 from habitlens.llm.run_index import RunIndex
 from tests.llm import brute
@@ -225,6 +225,26 @@ def test_every_document_teaches_toxicity(spark, monkeypatch):
     assert counted == [(90, 9000)] and scored.where("(doc_id % 100 = 0) <> (score >= 0.5)").count() == 0
 
 
+def test_documents_are_found_by_id_without_moving_the_others(spark):
+    docs = spark.range(20000).selectExpr("if(id % 50 = 0, NULL, id div 2) AS doc_id", "concat('text ', id) AS text")
+    ids = spark.range(0, 12000, 3).selectExpr("id AS doc_id").unionAll(spark.sql("SELECT CAST(NULL AS long)"))
+    want = got(docs.join(ids, "doc_id", "left_semi"), "doc_id", "text")
+    sure, doubtful = lookup.split_by_ids(docs, ids)(docs)
+    assert doubtful.count() < 100 and sure.count() > len(want) - 100
+    assert got(lookup.finder(docs, ids)(docs), "doc_id", "text") == want
+    # A filter far too small leaves nearly all in doubt, and nothing is lost or added.
+    assert lookup.split_by_ids(docs, ids, 16)(docs)[1].count() > 10000
+    assert got(lookup.finder(docs, ids, 16)(docs), "doc_id", "text") == want
+
+
+def test_values_are_added_by_place():
+    to, take = np.array([3, 0, 3, 5, 0, 3]), np.array([1, 1, 0, 2, 2, 2])
+    add = toxicity.adder(to, 7, take)
+    for values in (np.array([1.0, 10, 100]), np.array([0.5, 0, 2])):
+        assert add(values).tolist() == np.bincount(to, values[take], 7).tolist()
+    assert toxicity.adder(to[:0], 2, take[:0])(values).tolist() == [0, 0]
+
+
 def test_shards_are_even_and_slots_gapless(docs, folder):
     found = sharding.assign_shards(docs, folder, shards=4).toPandas()
     assert len(found) == docs.count()

@@ -239,9 +239,10 @@ def test_documents_are_found_by_id_without_moving_the_others(spark):
 
 def test_values_are_added_by_place():
     to, take = np.array([3, 0, 3, 5, 0, 3]), np.array([1, 1, 0, 2, 2, 2])
-    add = toxicity.adder(to, 7, take)
-    for values in (np.array([1.0, 10, 100]), np.array([0.5, 0, 2])):
-        assert add(values).tolist() == np.bincount(to, values[take], 7).tolist()
+    for step in (1, 3, 100):
+        add = toxicity.adder(to, 7, take, step)
+        for values in (np.array([1.0, 10, 100]), np.array([0.5, 0, 2])):
+            assert add(values).tolist() == np.bincount(to, values[take], 7).tolist()
     assert toxicity.adder(to[:0], 2, take[:0])(values).tolist() == [0, 0]
 
 

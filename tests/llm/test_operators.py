@@ -4,14 +4,16 @@ import glob
 import math
 import os
 import random
+import tracemalloc
 import uuid
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from habitlens.llm import (blocks, decontamination, jaccard_join, language_model, lookup, packing, personal_data, phrase_dedup, quality, repeats,
-                           sharding, suffix_dedup, toxicity)
+                           sharding, suffix_dedup, text, toxicity)
 from habitlens.llm.run_index import RunIndex
 from tests.llm import brute
 
@@ -237,6 +239,49 @@ def test_documents_are_found_by_id_without_moving_the_others(spark):
     assert got(lookup.finder(docs, ids, 16)(docs), "doc_id", "text") == want
 
 
+@pytest.fixture
+def peak():
+    """The most memory, in bytes, that numpy and Python take in addition while a function runs, and what they keep."""
+    def measure(run):
+        tracemalloc.start()
+        try:
+            run()
+            kept, most = tracemalloc.get_traced_memory()
+            return most, kept
+        finally:
+            tracemalloc.stop()
+    return measure
+
+
+def test_large_batches_take_little_memory_and_leave_none(peak):
+    texts = pa.array(["some words of a text " * 100] * 6000)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6000)), texts], ["doc_id", "text"])
+    most, kept = peak(lambda: [toxicity.features(data, ends) and None for _, data, ends in text.slices([batch])])
+    assert most < 64 << 20 and kept < 1 << 20
+    data = np.frombuffer(b"some words " * 400_000, np.uint8)
+    assert peak(lambda: text.Hasher(data).runs(50).sum())[1] < 1 << 20
+
+
+def test_shingles_of_a_large_block_take_little_memory(peak):
+    data, ends = np.frombuffer(b"some words of a text " * 200_000, np.uint8), np.arange(2100, 4_200_001, 2100)
+    assert peak(lambda: jaccard_join.shingle_sets(data, ends, 5))[0] < 32 << 20
+    short = np.array([0, 0, 2100, 2105, 2105, 4200])
+    whole, parts = (jaccard_join.shingle_sets(data[:4200], short, 5, step) for step in (1 << 20, 1))
+    assert all((a == b).all() for a, b in zip(whole, parts))
+
+
+def test_equal_text_has_one_hash_wherever_it_stands():
+    data = np.frombuffer(b"some words " * 20_000, np.uint8)
+    hashed, start = text.Hasher(data), np.arange(0, 220_000, 11)
+    assert len(set(hashed(start, start + 10).tolist())) == 1
+    assert (hashed.runs(10)[start] == hashed(start, start + 10)).all() and (hashed.runs(10, 32_760, 98_400) == hashed.runs(10)[32_760:98_400]).all()
+
+
+def test_adding_by_place_takes_little_memory(peak):
+    to, take = np.arange(2_000_000, dtype=np.uint32) % 4096, np.arange(2_000_000, dtype=np.uint32) // 100
+    assert peak(lambda: toxicity.adder(to, 4096, take))[0] < 10 * len(to)
+
+
 def test_values_are_added_by_place():
     to, take = np.array([3, 0, 3, 5, 0, 3]), np.array([1, 1, 0, 2, 2, 2])
     for step in (1, 3, 100):
